@@ -18,9 +18,12 @@ from .operators import eligibility as elig
 from .operators import ledger as ledger_ops
 from .operators import quality, reports
 from .operators import usage as usage_ops
-from .plans import lead_views, replay
+from .plans import delivery_run, lead_views, replay
 from .plans import leads as lead_plans
-from .sources.tables import Tables, load_tables
+from .session import new_run_dir
+from .sinks import ledger_writer, payload, webhook
+from .sources import audit, ingest
+from .sources.tables import Tables, load_tables, read_table, table_path
 
 # The standard run: as_of, and the two replay schedules (lead replays start
 # with the first sends; usage series start two weeks earlier).
@@ -247,3 +250,70 @@ def replay_as_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_run_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.replay_run_summaries(_tables(spark, tables_dir), STANDARD_RULES, LEAD_SCHEDULE)
+
+
+# ---- delivery, ledger and sources ----------------------------------------
+
+
+def _seeded_ledger(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
+    """A writable ledger folder under ``run_dir``, starting from the given ledger."""
+    ledger_dir = f"{run_dir}/ledger"
+    ledger_writer.seed_ledger(spark, _tables(spark, tables_dir).sent_ledger, ledger_dir)
+    return ledger_dir
+
+
+def lead_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload.lead_payload(lead_plans.net_new_leads(_tables(spark, tables_dir), STANDARD_RULES), CHUNK_ROWS)
+
+
+def deliver_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver the standard run's payload chunks to a folder receiver; one status row per chunk."""
+    run_dir = new_run_dir(spark, "deliver-leads")
+    chunks = lead_payload(spark, tables_dir)
+    statuses = webhook.deliver(chunks, webhook.FolderTransport(f"{run_dir}/webhook"), "standard", retry_delay_s=300.0)
+    return spark.createDataFrame([tuple(s) for s in statuses], webhook.STATUS_SCHEMA)
+
+
+def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after recording the standard run's net-new leads (once)."""
+    run_dir = new_run_dir(spark, "append-ledger")
+    ledger_dir = _seeded_ledger(spark, tables_dir, run_dir)
+    tables = load_tables(spark, tables_dir, ledger_path=ledger_dir)
+    new_path = f"{run_dir}/new_leads"
+    lead_plans.net_new_leads(tables, STANDARD_RULES).write.parquet(new_path)
+    new = spark.read.parquet(new_path)
+    ledger_writer.append_ledger(spark, new, ledger_dir, "standard", STANDARD_RULES.as_of)
+    return read_table(spark, ledger_dir, "sent_ledger")
+
+
+def lead_delivery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One full run at the standard as_of, delivering to a folder receiver."""
+    run_dir = new_run_dir(spark, "lead-run")
+    ledger_dir = _seeded_ledger(spark, tables_dir, run_dir)
+    tables = load_tables(spark, tables_dir, ledger_path=ledger_dir)
+    return delivery_run.lead_delivery_run(
+        spark,
+        tables,
+        STANDARD_RULES,
+        ledger_dir,
+        webhook.FolderTransport(f"{run_dir}/webhook"),
+        f"{run_dir}/stage",
+        chunk_rows=CHUNK_ROWS,
+    )
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["credit_usage", "workspaces", "accounts", "crm_leads", "crm_contacts", "sent_ledger"]
+    return audit.source_audit(spark, {n: table_path(tables_dir, n) for n in names})
+
+
+def ingest_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "ingest-usage")
+    return ingest.ingest_usage(
+        spark, table_path(tables_dir, "credit_usage"), f"{run_dir}/usage", f"{run_dir}/usage_quarantine"
+    )
+
+
+def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "ingest-dimensions")
+    return ingest.ingest_dimensions(spark, tables_dir, f"{run_dir}/snapshots")
