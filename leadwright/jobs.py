@@ -24,6 +24,9 @@ from .session import new_run_dir
 from .sinks import ledger_writer, payload, webhook
 from .sources import audit, ingest
 from .sources.tables import Tables, load_tables, read_table, table_path
+from .streaming import capability_hourly, usage_ingest
+from .streaming import runs as stream_runs
+from .streaming import workspace_credits as stream_credits
 
 # The standard run: as_of, and the two replay schedules (lead replays start
 # with the first sends; usage series start two weeks earlier).
@@ -317,3 +320,60 @@ def ingest_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "ingest-dimensions")
     return ingest.ingest_dimensions(spark, tables_dir, f"{run_dir}/snapshots")
+
+
+# ---- streaming -------------------------------------------------------------
+
+
+def stream_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-usage-ingest")
+    return usage_ingest.stream_usage_ingest(
+        spark,
+        table_path(tables_dir, "credit_usage"),
+        f"{run_dir}/usage",
+        f"{run_dir}/usage_quarantine",
+        f"{run_dir}/checkpoints",
+    )
+
+
+def stream_workspace_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-workspace-credits")
+    return stream_credits.stream_workspace_credits(
+        spark, table_path(tables_dir, "credit_usage"), f"{run_dir}/out", f"{run_dir}/checkpoint"
+    )
+
+
+def stream_capability_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-capability-hourly")
+    return capability_hourly.stream_capability_hourly(
+        spark, table_path(tables_dir, "credit_usage"), f"{run_dir}/out", f"{run_dir}/checkpoint"
+    )
+
+
+def stream_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-threshold-alerts")
+    return stream_runs.stream_threshold_alerts(
+        spark,
+        table_path(tables_dir, "credit_usage"),
+        f"{run_dir}/out",
+        f"{run_dir}/checkpoint",
+        USAGE_SCHEDULE,
+        STANDARD_RULES,
+    )
+
+
+def stream_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-leads")
+    ledger_dir = _seeded_ledger(spark, tables_dir, run_dir)
+    return stream_runs.stream_leads(
+        spark,
+        table_path(tables_dir, "credit_usage"),
+        _tables(spark, tables_dir),
+        f"{run_dir}/out",
+        ledger_dir,
+        f"{run_dir}/checkpoint",
+        webhook.FolderTransport(f"{run_dir}/webhook"),
+        LEAD_SCHEDULE,
+        STANDARD_RULES,
+        chunk_rows=CHUNK_ROWS,
+    )

@@ -108,3 +108,17 @@ LEAD_COLUMNS: list[str] = (
 )
 
 LEDGER_COLUMNS: list[str] = [f.name for f in SENT_LEDGER.fields]
+
+
+def _lead_type(column: str) -> str:
+    if column == "workspace_created_at":
+        return "timestamp_ntz"
+    if column == "billable_accounts" or column.endswith("_actions"):
+        return "bigint"
+    if column.endswith("_credits"):
+        return "double"
+    return "string"
+
+
+# DDL of the lead row, for reading staged or delivered leads back.
+LEAD_DDL = ", ".join(f"{c} {_lead_type(c)}" for c in LEAD_COLUMNS)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from ..functions.columns import iso_utc
-from ..plans.lead_views import ordered_leads
+from ..functions.ordering import with_position
+from ..plans.lead_views import delivery_order
 from ..schemas import LEAD_COLUMNS
 
 PAYLOAD_SCHEMA = "chunk_no int, row_count bigint, payload string"
@@ -40,29 +41,49 @@ def chunk_count(n_rows: int, chunk_rows: int) -> int:
     return math.ceil(n_rows / chunk_rows)
 
 
-def lead_payload(leads: DataFrame, chunk_rows: int = 10_000, n_rows: int | None = None) -> DataFrame:
-    """One row per chunk: (chunk_no, row_count, payload).
+def lead_payload(
+    leads: DataFrame, chunk_rows: int = 10_000, n_rows: int | None = None, by: str | None = None
+) -> DataFrame:
+    """One row per chunk: (chunk_no, row_count, payload), plus ``by`` when given.
 
-    ``n_rows`` may be passed when the caller already counted ``leads``.
+    With ``by`` (for example a run index) each group gets its own chunks, so
+    several runs can be serialised in one job. ``n_rows`` may be passed when
+    the caller already counted ``leads`` (single group only).
     """
     spark = leads.sparkSession
-    n = leads.count() if n_rows is None else n_rows
-    chunks = chunk_count(n, chunk_rows)
-    if chunks == 0:
-        return spark.createDataFrame([], PAYLOAD_SCHEMA)
-    ordered = ordered_leads(leads)
+    if by is None:
+        n = leads.count() if n_rows is None else n_rows
+        chunks = chunk_count(n, chunk_rows)
+        if chunks == 0:
+            return spark.createDataFrame([], PAYLOAD_SCHEMA)
+        chunks_col = F.lit(chunks)
+        keys: list[str] = []
+    else:
+        # One count per group: bounded by the number of groups, not the rows.
+        counts = {row[by]: row["n"] for row in leads.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not counts:
+            return spark.createDataFrame([], f"{by} int, {PAYLOAD_SCHEMA}")
+        pairs = []
+        for key, n in counts.items():
+            pairs += [F.lit(key), F.lit(chunk_count(n, chunk_rows))]
+        chunks_col = F.create_map(*pairs)[F.col(by)]
+        keys = [by]
+    order_first = [F.col(by).asc()] if by else []
+    ordered = with_position(leads, order_first + delivery_order(), "position")
     rows = ordered.select(
-        F.pmod(F.xxhash64("account_id"), F.lit(chunks)).cast("int").alias("chunk_no"),
+        *keys,
+        F.pmod(F.xxhash64("account_id"), chunks_col).cast("int").alias("chunk_no"),
         "position",
         F.to_json(json_ready(ordered), {"ignoreNullFields": "false"}).alias("json"),
     )
     return (
-        rows.groupBy("chunk_no")
+        rows.groupBy(*keys, "chunk_no")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.array_sort(F.collect_list(F.struct("position", "json"))).alias("items"),
         )
         .select(
+            *keys,
             "chunk_no",
             "row_count",
             F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["json"]), ","), F.lit("]")).alias(

@@ -92,11 +92,13 @@ def deliver_payloads(
     run_id: str,
     attempts: int = 2,
     retry_delay_s: float = 300.0,
+    group_col: str | None = None,
 ) -> DataFrame:
     """POST every chunk from the executors; returns one status row per chunk.
 
-    The result is lazy: evaluate it once (see ``deliver``) so chunks are not
-    posted twice.
+    With ``group_col`` (chunks of several runs at once) the group value is
+    part of each chunk's idempotency key. The result is lazy: evaluate it
+    once (see ``deliver``) so chunks are not posted twice.
     """
     if transport is None:
         raise ValueError("no delivery target is set")
@@ -108,8 +110,12 @@ def deliver_payloads(
     def send(batches):
         for batch in batches:
             out = []
-            for chunk_no, row_count, payload in zip(batch["chunk_no"], batch["row_count"], batch["payload"]):
-                key = f"{run_id}-chunk-{int(chunk_no):05d}"
+            groups = batch[group_col] if group_col else [None] * len(batch)
+            for group, chunk_no, row_count, payload in zip(
+                groups, batch["chunk_no"], batch["row_count"], batch["payload"]
+            ):
+                prefix = run_id if group is None else f"{run_id}-{group}"
+                key = f"{prefix}-chunk-{int(chunk_no):05d}"
                 used, error = post_with_retry(transport, payload, key, attempts, retry_delay_s)
                 out.append((int(chunk_no), int(row_count), used, error is None, error))
             yield pd.DataFrame(out, columns=["chunk_no", "row_count", "attempts", "ok", "error"])
@@ -117,12 +123,19 @@ def deliver_payloads(
     return payloads.mapInPandas(send, STATUS_SCHEMA)
 
 
-def deliver(payloads: DataFrame, transport, run_id: str, attempts: int = 2, retry_delay_s: float = 300.0) -> list:
+def deliver(
+    payloads: DataFrame,
+    transport,
+    run_id: str,
+    attempts: int = 2,
+    retry_delay_s: float = 300.0,
+    group_col: str | None = None,
+) -> list:
     """Deliver all chunks and fail if any chunk failed on every attempt.
 
     Only the per-chunk status rows (one per chunk) come back to the driver.
     """
-    statuses = deliver_payloads(payloads, transport, run_id, attempts, retry_delay_s).collect()
+    statuses = deliver_payloads(payloads, transport, run_id, attempts, retry_delay_s, group_col).collect()
     failed = [s for s in statuses if not s["ok"]]
     if failed:
         first = failed[0]
