@@ -236,6 +236,7 @@ def lead_processor(
         sends = first_sends(run_leads(current, rules, window, AS_LOADED), ledger).select(
             *LEAD_COLUMNS,
             run_time(F.col("run_k"), window.first_run).alias("run_at"),
+            (F.col("run_k") + F.lit(k_from)).alias("run_index"),
             (F.col("run_k") + F.lit(k_from)).alias("run_k"),
         )
         staging = f"{out}/_staging-{k_from:06d}-{k_to:06d}-{uuid.uuid4().hex[:8]}"
@@ -255,14 +256,14 @@ def lead_processor(
 
 
 def _with_run_index(spark: SparkSession, deliveries: str, runs: list[int]) -> DataFrame:
-    frames = [
-        spark.read.schema(DELIVERY_DDL).parquet(f"{deliveries}/run-{k:06d}").withColumn("run_k", F.lit(k).cast("int"))
-        for k in runs
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The committed rows of ``runs``, read in one scan, with their run index as run_k."""
+    paths = [f"{deliveries}/run-{k:06d}" for k in runs]
+    return (
+        spark.read.schema(DELIVERY_DDL + ", run_index int")
+        .parquet(*paths)
+        .withColumn("run_k", F.col("run_index"))
+        .drop("run_index")
+    )
 
 
 def _write_ledger_runs(spark: SparkSession, keyed: DataFrame, stage: str, ledger_dir: str, runs: list[int]) -> None:
