@@ -1,4 +1,4 @@
-"""Fill the placeholders of the reference SQL statements with a run's parameters."""
+"""Fill the placeholders of the equivalent SQL statements with a run's parameters."""
 
 from __future__ import annotations
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import CAPABILITY_PREFIXES, LeadRules
 from ..functions.columns import credits, ntz
+from ..functions.materialize import materialize
 from ..schemas import USAGE
 
 USAGE_COLUMNS = [f.name for f in USAGE.fields]
@@ -122,16 +123,15 @@ def pivot_output(capabilities=CAPABILITY_PREFIXES) -> list:
     return cols
 
 
-def qualifying_user_usage(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
-    """Per-user usage of qualifying workspaces, with the workspace's micro total.
+def attach_workspace_totals(users: DataFrame, rules: LeadRules) -> DataFrame:
+    """Keep users of qualifying workspaces and attach ``workspace_micro``.
 
-    The user aggregate is computed once; workspace totals are re-aggregated
-    from it (a few rows per workspace per task) instead of rescanning usage.
-    The join back on workspace_id has one small row per qualifying workspace on
-    its right side, which adaptive execution broadcasts when its measured size
-    allows and otherwise runs as a skew-split sort-merge join.
+    Workspace totals are re-aggregated from the per-user rows (every account,
+    NULL ones included) instead of rescanning usage. The join back on
+    workspace_id has one small row per qualifying workspace on its right side,
+    which adaptive execution broadcasts when its measured size allows and
+    otherwise runs as a skew-split sort-merge join.
     """
-    users = user_micro_usage(window_rows, rules.capabilities)
     totals = (
         users.groupBy("workspace_id")
         .agg(F.sum("user_micro").alias("workspace_micro"))
@@ -140,6 +140,17 @@ def qualifying_user_usage(window_rows: DataFrame, rules: LeadRules) -> DataFrame
     return users.join(totals, "workspace_id")
 
 
+def qualifying_user_usage(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
+    """Per-user usage of qualifying workspaces, with the workspace's micro total.
+
+    The per-user aggregate feeds both the totals and the rows, so it is
+    materialised once (see ``functions.materialize``) and the window is
+    scanned a single time.
+    """
+    users = materialize(user_micro_usage(window_rows, rules.capabilities))
+    return attach_workspace_totals(users, rules)
+
+
 def user_totals(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
     """Credits and actions per (workspace, account) in qualifying workspaces, all capabilities."""
     return qualifying_user_usage(window_rows, rules).select(

@@ -1,4 +1,4 @@
-"""Reference SQL for the usage, dimension, CRM, ledger and audit jobs.
+"""Equivalent SQL for the usage, dimension, CRM, ledger and audit jobs.
 
 Each statement restates what the matching DataFrame job returns, over the
 input tables registered as views under their names. Placeholders in braces

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..config import LeadRules
 from ..functions.columns import fold_case, ntz, contains_any
 from ..functions.ordering import with_position
-from ..operators.usage import positive_user_usage, trailing_window, user_micro_usage
+from ..functions.materialize import materialize
+from ..operators.usage import attach_workspace_totals, trailing_window, user_micro_usage
 from ..schemas import LEAD_COLUMNS
 from ..sources.tables import Tables
 from .leads import lead_rows_from_users, qualified_leads, sent_keys
@@ -155,31 +156,36 @@ def lead_exclusion_reasons(tables: Tables, rules: LeadRules) -> DataFrame:
 def lead_funnel(tables: Tables, rules: LeadRules) -> DataFrame:
     """Counts at each stage from active workspaces to net-new leads.
 
-    One union of one-row aggregates over shared subplans, evaluated in a
-    single job.
+    Every stage derives from one materialised per-user aggregate of the
+    window and one materialised set of lead rows, so usage is scanned once;
+    the stages are a union of one-row aggregates evaluated in a single job.
     """
     from ..operators.eligibility import eligible_workspaces
-    from ..operators.usage import qualifying_workspace_totals
 
     window_rows = trailing_window(tables.usage, rules)
-    qualifying = qualifying_workspace_totals(window_rows, rules)
-    users = user_micro_usage(window_rows, rules.capabilities).join(
-        qualifying.select("workspace_id"), "workspace_id", "left_semi"
+    users_all = materialize(user_micro_usage(window_rows, rules.capabilities))
+    totals = users_all.groupBy("workspace_id").agg(F.sum("user_micro").alias("workspace_micro"))
+    qualifying = totals.where(F.col("workspace_micro") > F.lit(rules.threshold_micros))
+    eligible_ids = eligible_workspaces(tables.workspaces, rules).select("workspace_id").distinct()
+    known = users_all.join(qualifying, "workspace_id").where(F.col("account_id").isNotNull())
+    positive = known.where(F.col("user_micro") > 0)
+    leads = materialize(
+        lead_rows_from_users(
+            positive, tables.workspaces, tables.accounts, tables.crm_leads, tables.crm_contacts, rules
+        ).select(*LEAD_COLUMNS)
     )
-    leads = qualified_leads(tables, rules)
     new = leads.join(sent_keys(tables.sent_ledger), "account_id", "left_anti")
-    eligible_ids = eligible_workspaces(tables.workspaces, rules).select("workspace_id").distinct()
 
     def stage(name: str, df: DataFrame, expr=None) -> DataFrame:
         n = F.count(F.lit(1)) if expr is None else expr
         return df.agg(n.cast("bigint").alias("n")).select(F.lit(name).alias("stage"), "n")
 
     stages = [
-        stage("active_workspaces", window_rows, F.count_distinct("workspace_id")),
+        stage("active_workspaces", totals),
         stage("qualifying_workspaces", qualifying),
         stage("eligible_qualifying_workspaces", qualifying.join(eligible_ids, "workspace_id", "left_semi")),
-        stage("active_users", users.where(F.col("account_id").isNotNull())),
-        stage("positive_users", positive_user_usage(window_rows, rules)),
+        stage("active_users", known),
+        stage("positive_users", positive),
         stage("lead_rows", leads),
         stage("lead_accounts", leads, F.count_distinct("account_id")),
         stage("new_lead_rows", new),
@@ -208,16 +214,18 @@ def threshold_sweep(tables: Tables, rules: LeadRules, thresholds: tuple[float, .
     ).alias("c")
 
     window_rows = trailing_window(tables.usage, lowest)
-    from ..operators.usage import qualifying_workspace_totals
-
+    users_all = materialize(user_micro_usage(window_rows, lowest.capabilities))
     workspaces = (
-        qualifying_workspace_totals(window_rows, lowest)
+        users_all.groupBy("workspace_id")
+        .agg(F.sum("user_micro").alias("micro_total"))
         .select("micro_total", grid)
         .where(F.col("micro_total") > F.col("c.cut"))
         .groupBy(F.col("c.threshold").alias("threshold"))
         .agg(F.count(F.lit(1)).alias("qualifying_workspaces"))
     )
-    users = positive_user_usage(window_rows, lowest)
+    users = attach_workspace_totals(users_all, lowest).where(
+        F.col("account_id").isNotNull() & (F.col("user_micro") > 0)
+    )
     lead_rows = lead_rows_from_users(
         users,
         tables.workspaces,

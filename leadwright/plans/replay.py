@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import CAPABILITY_PREFIXES, LeadRules, RunSchedule
 from ..functions.columns import credits, ntz, run_index_after, run_time
+from ..functions.materialize import materialize
 from ..schemas import LEAD_COLUMNS
 from ..sources.tables import Tables
 from .leads import lead_rows_from_users, sent_keys
@@ -134,7 +135,7 @@ def user_run_usage(usage: DataFrame, schedule: RunSchedule, view: str, capabilit
 
 def run_leads(tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str) -> DataFrame:
     """Every run's lead rows before suppression: the 34 lead columns plus run_k."""
-    users = user_run_usage(tables.usage, schedule, view, rules.capabilities)
+    users = materialize(user_run_usage(tables.usage, schedule, view, rules.capabilities))
     totals = (
         users.groupBy("workspace_id", "run_k")
         .agg(F.sum("user_micro").alias("workspace_micro"))
@@ -158,12 +159,15 @@ def first_sends(leads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Keep each new account's rows of its first run only.
 
     Accounts in the starting ledger are dropped; for the rest the first run is
-    a grouped minimum joined back on (account, run), which keeps every row of
-    that run (an account first qualifying in two workspaces keeps both).
+    a minimum over the account's own lead rows, which keeps every row of that
+    run (an account first qualifying in two workspaces keeps both). An
+    account's lead rows number at most runs x its workspaces, so the
+    per-account window stays small, and it avoids evaluating the lead rows
+    twice as a self-join would.
     """
     fresh = leads.join(sent_keys(ledger), "account_id", "left_anti")
-    first = fresh.groupBy("account_id").agg(F.min("run_k").alias("run_k"))
-    return fresh.join(first, ["account_id", "run_k"])
+    first = F.min("run_k").over(Window.partitionBy("account_id"))
+    return fresh.withColumn("_first_k", first).where(F.col("run_k") == F.col("_first_k")).drop("_first_k")
 
 
 def replay(tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str) -> DataFrame:
@@ -186,15 +190,12 @@ def replay_run_summaries(tables: Tables, rules: LeadRules, schedule: RunSchedule
     """Sent, skipped and total per as-loaded run; every run of the schedule appears."""
     leads = run_leads(tables, rules, schedule, AS_LOADED).select("account_id", "run_k")
     keys = sent_keys(tables.sent_ledger).withColumn("_in_ledger", F.lit(True))
-    marked = leads.join(keys, "account_id", "left")
-    first = (
-        marked.where(F.col("_in_ledger").isNull())
-        .groupBy("account_id")
-        .agg(F.min("run_k").alias("_first_k"))
+    marked = leads.join(keys, "account_id", "left").withColumn(
+        "_first_k",
+        F.min(F.when(F.col("_in_ledger").isNull(), F.col("run_k"))).over(Window.partitionBy("account_id")),
     )
     per_run = (
-        marked.join(first, "account_id", "left")
-        .groupBy("run_k")
+        marked.groupBy("run_k")
         .agg(
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col("_first_k") == F.col("run_k")).alias("sent"),

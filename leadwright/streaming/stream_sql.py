@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming, ingest, audit and ledger-writing jobs.
+"""Equivalent SQL for the streaming, ingest, audit and ledger-writing jobs.
 
 Each statement gives the final table the job reaches once all input has been
 read, over the input tables registered as views under their names.

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same parquet tables."""
+"""Each job against its equivalent SQL, run by DuckDB over the same parquet tables."""
 
 from __future__ import annotations
 
@@ -113,7 +113,7 @@ def _odd_dir(root: str) -> str:
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, data_root, name):
     job, sql = CASES[name]
     folder = _odd_dir(data_root)
     problem = compare(job(spark, folder), duck(folder), sql())
@@ -121,7 +121,7 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", REGULAR)
-def test_matches_reference_sql_at_sf001(spark, data_root, name):
+def test_matches_equivalent_sql_at_sf001(spark, data_root, name):
     job, sql = CASES[name]
     folder = os.path.join(data_root, "sf0.01")
     problem = compare(job(spark, folder), duck(folder), sql())
