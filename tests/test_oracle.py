@@ -67,6 +67,7 @@ CASES = {
     "multi_workspace_leads": (jobs.multi_workspace_leads, lambda: render(L.MULTI_WORKSPACE_LEADS_SQL, R)),
     "workspace_lead_summary": (jobs.workspace_lead_summary, lambda: render(L.WORKSPACE_LEAD_SUMMARY_SQL, R)),
     "capability_adoption": (jobs.capability_adoption, lambda: render(L.CAPABILITY_ADOPTION_SQL, R)),
+    "lead_funnel": (jobs.lead_funnel, lambda: render(L.LEAD_FUNNEL_SQL, R)),
     "threshold_sweep": (
         jobs.threshold_sweep,
         lambda: render(
