@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import leadwright.llm
@@ -17,13 +17,17 @@ ROWS_AT_ONCE = 512
 cloudpickle.register_pickle_by_value(leadwright.llm)
 
 
-def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8 bytes; a null text becomes an empty one.
+def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **others: Column) -> DataFrame:
+    """``doc_id``, ``text`` as UTF-8 bytes, and ``others``; a null text becomes an empty one.
 
     All other columns are left out, so none of them can clash with what an operator adds.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.cast("binary").alias("text"))
+    return docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"),
+        text.cast("binary").alias("text"),
+        *[column.alias(name) for name, column in others.items()],
+    )
 
 
 def map_texts(docs: DataFrame, make: Callable, schema: str) -> DataFrame:
@@ -45,4 +49,28 @@ def map_texts(docs: DataFrame, make: Callable, schema: str) -> DataFrame:
 
 
 def as_batch(columns: list, names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
+    return pa.RecordBatch.from_arrays(
+        [column if isinstance(column, pa.Array) else pa.array(column) for column in columns], names=names
+    )
+
+
+def with_columns_of_text(docs: DataFrame, make: Callable, schema: str) -> DataFrame:
+    """``docs`` with the text replaced by columns computed from it, one row per document.
+
+    ``make()`` runs once per task and returns ``f(texts) -> columns``, with a list or array for
+    each column of ``schema``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                added = function(part.column("text").to_pylist())
+                yield as_batch([*(part.column(name) for name in kept), *added], [*kept, *names])
+
+    names = [field.strip().split()[0] for field in schema.split(", ")]
+    fields = [field for field in docs.schema if field.name != "text"]
+    kept = [field.name for field in fields]
+    kinds = [f"`{field.name}` {field.dataType.simpleString()}" for field in fields]
+    return docs.mapInArrow(run, ", ".join([*kinds, schema]))
