@@ -37,7 +37,7 @@ class LeadRules:
     """Parameters of one lead run.
 
     as_of: the run's clock; the usage window is ``[as_of - lookback, +inf)``.
-    threshold: a workspace qualifies when its window credits are strictly above it.
+    threshold: a number, or a setting as text (see ``parse_threshold``); a workspace qualifies when its window credits are strictly above it.
     plan: the free plan, compared after lower-casing (not trimmed).
     created_since: workspaces created before this instant are not eligible.
     blocked_substrings: lower-cased emails containing any of these are dropped.
@@ -45,7 +45,7 @@ class LeadRules:
     """
 
     as_of: datetime
-    threshold: float = 60.0
+    threshold: float | str | None = 60.0
     lookback: timedelta = timedelta(days=7)
     plan: str = "basic"
     created_since: datetime = datetime(2026, 3, 23)
@@ -53,10 +53,7 @@ class LeadRules:
     capabilities: tuple[tuple[str, str], ...] = CAPABILITY_PREFIXES
 
     def __post_init__(self) -> None:
-        value = float(self.threshold)
-        if math.isnan(value) or math.isinf(value):
-            raise ValueError(f"threshold must be a finite number, got {self.threshold!r}")
-        object.__setattr__(self, "threshold", value)
+        object.__setattr__(self, "threshold", parse_threshold(self.threshold))
         object.__setattr__(self, "blocked_substrings", tuple(s.lower() for s in self.blocked_substrings))
 
     @property

@@ -18,8 +18,9 @@ from .operators import eligibility as elig
 from .operators import ledger as ledger_ops
 from .operators import quality, reports
 from .operators import usage as usage_ops
-from .plans import delivery_run, lead_views, replay
+from .plans import configured, delivery_run, lead_views, replay
 from .plans import leads as lead_plans
+from .schemas import TABLE_SCHEMAS
 from .session import new_run_dir
 from .sinks import ledger_writer, payload, webhook
 from .sources import audit, ingest
@@ -35,6 +36,7 @@ LEAD_SCHEDULE = RunSchedule(first_run=datetime(2026, 3, 23, 9, 0, 0), last_run=d
 USAGE_SCHEDULE = RunSchedule(first_run=datetime(2026, 3, 9, 9, 0, 0), last_run=datetime(2026, 6, 29, 9, 0, 0))
 SWEEP_THRESHOLDS = (0.0, 10.0, 30.0, 60.0, 100.0, 250.0, 1000.0)
 CHUNK_ROWS = 10_000
+THRESHOLD_SETTINGS = [None, "", "0", "60", "12.5", "abc"]
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -305,6 +307,15 @@ def lead_delivery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run summaries for several threshold settings, over tables named in the catalog."""
+    names = {}
+    for name in TABLE_SCHEMAS:
+        names[name] = f"leadwright_{name}"
+        spark.read.parquet(table_path(tables_dir, name)).createOrReplaceTempView(names[name])
+    return configured.configured_runs(spark, names, THRESHOLD_SETTINGS, STANDARD_RULES)
+
+
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["credit_usage", "workspaces", "accounts", "crm_leads", "crm_contacts", "sent_ledger"]
     return audit.source_audit(spark, {n: table_path(tables_dir, n) for n in names})
@@ -359,6 +370,7 @@ def stream_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run_dir}/checkpoint",
         USAGE_SCHEDULE,
         STANDARD_RULES,
+        input_complete=True,
     )
 
 
@@ -376,4 +388,5 @@ def stream_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
         LEAD_SCHEDULE,
         STANDARD_RULES,
         chunk_rows=CHUNK_ROWS,
+        input_complete=True,
     )

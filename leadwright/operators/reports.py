@@ -102,16 +102,17 @@ def refund_summary(window_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_accounts(window_rows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active users per workspace.
+def approx_active_accounts(window_rows: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct active users per workspace.
 
-    A fixed-size sketch per workspace replaces an exact distinct (which would
-    shuffle every (workspace, account) pair); the default 1 % relative
-    standard deviation keeps estimates well inside 5 %. NULL accounts are not
+    A sketch per workspace replaces an exact distinct, which would shuffle every
+    (workspace, account) pair. Sketches of few users are small and exact; with
+    the default size large ones are well inside 5 %. NULL accounts are not
     counted, so a workspace with only NULL accounts gets exactly 0.
     """
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("account_id", F.lit(log2_buckets)))
     return window_rows.groupBy("workspace_id").agg(
-        F.approx_count_distinct("account_id", rsd=relative_sd).cast("double").alias("active_accounts")
+        F.coalesce(users, F.lit(0)).cast("double").alias("active_accounts")
     )
 
 

@@ -11,16 +11,20 @@ Steps, in order:
 5. stop with (0, total, total) when nothing is new: no delivery, no write;
 6. deliver the staged rows as JSON chunks, retrying each failed chunk once
    after a delay; any chunk failing twice fails the run with the ledger untouched;
-7. only then append the staged rows to the ledger, once per run id;
+7. only then append the staged rows to the ledger, once per batch;
 8. return (sent, skipped, total), counting rows, not accounts.
 
 Delivery is at least once: if the process dies after delivery and before the
-append, the next run sends those rows again.
+append, the next run sends those rows again. A batch is known by its run id and
+a digest of its rows: the same rows sent again carry the same keys, so the
+receiver can drop them, while leads found later for the same ``as_of`` are a new
+batch with keys and a ledger entry of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import LeadRules
 from ..sinks.ledger_writer import append_ledger, safe_run_id
@@ -36,6 +40,12 @@ def _summary(spark: SparkSession, sent: int, skipped: int, total: int) -> DataFr
     return spark.createDataFrame([(sent, skipped, total)], SUMMARY_SCHEMA)
 
 
+def batch_id(run_id: str, rows: DataFrame) -> str:
+    """``run_id`` with a digest of ``rows`` that does not depend on their order."""
+    digest = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0]
+    return f"{run_id}-{int(digest or 0) % (1 << 64):016x}"
+
+
 def lead_delivery_run(
     spark: SparkSession,
     tables: Tables,
@@ -74,7 +84,9 @@ def lead_delivery_run(
     if sent == 0:
         return _summary(spark, 0, total, total)
 
-    payloads = lead_payload(new, chunk_rows, n_rows=sent)
-    deliver(payloads, transport, run_id, attempts, retry_delay_s)
-    append_ledger(spark, new, ledger_dir, run_id, rules.as_of)
+    payloads = lead_payload(new, chunk_rows)
+    batch = batch_id(run_id, new)
+    deliver(payloads, transport, batch, attempts, retry_delay_s)
+    if not append_ledger(spark, new, ledger_dir, batch, rules.as_of):
+        raise RuntimeError(f"batch {batch} was delivered, but another run had recorded it meanwhile")
     return _summary(spark, sent, total - sent, total)

@@ -207,7 +207,8 @@ def threshold_sweep(tables: Tables, rules: LeadRules, thresholds: tuple[float, .
     if not thresholds:
         raise ValueError("thresholds must not be empty")
     spark = tables.usage.sparkSession
-    lowest = rules.with_threshold(min(thresholds))
+    thresholds = sorted({float(threshold) for threshold in thresholds})
+    lowest = rules.with_threshold(thresholds[0])
     candidates = [(float(t), rules.with_threshold(t).threshold_micros) for t in thresholds]
     grid = F.explode(
         F.array(*[F.struct(F.lit(t).alias("threshold"), F.lit(m).alias("cut")) for t, m in candidates])

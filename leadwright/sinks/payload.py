@@ -1,7 +1,7 @@
 """Serialise leads into JSON array chunks for delivery.
 
-Rows are hashed on account_id into ``ceil(n / chunk_rows)`` chunks, so rows of
-one account share a chunk and each payload stays bounded. Each row becomes a
+Accounts are dealt evenly over ``ceil(n / chunk_rows)`` chunks, so rows of one
+account share a chunk and no chunk is empty or much larger than another. Each row becomes a
 JSON object with every field present (explicit nulls), timestamps as
 ``YYYY-MM-DDTHH:MM:SS.sssZ`` and counts as integers; objects inside a chunk
 follow delivery order. Everything runs as Spark aggregates; nothing is
@@ -42,37 +42,36 @@ def chunk_count(n_rows: int, chunk_rows: int) -> int:
 
 
 def lead_payload(
-    leads: DataFrame, chunk_rows: int = 10_000, n_rows: int | None = None, by: str | None = None
+    leads: DataFrame, chunk_rows: int = 10_000, by: str | None = None
 ) -> DataFrame:
     """One row per chunk: (chunk_no, row_count, payload), plus ``by`` when given.
 
     With ``by`` (for example a run index) each group gets its own chunks, so
-    several runs can be serialised in one job. ``n_rows`` may be passed when
-    the caller already counted ``leads`` (single group only).
+    several runs can be serialised in one job. With fewer accounts than chunks
+    there is one chunk per account.
     """
     spark = leads.sparkSession
-    if by is None:
-        n = leads.count() if n_rows is None else n_rows
-        chunks = chunk_count(n, chunk_rows)
-        if chunks == 0:
-            return spark.createDataFrame([], PAYLOAD_SCHEMA)
-        chunks_col = F.lit(chunks)
-        keys: list[str] = []
-    else:
-        # One count per group: bounded by the number of groups, not the rows.
-        counts = {row[by]: row["n"] for row in leads.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not counts:
-            return spark.createDataFrame([], f"{by} int, {PAYLOAD_SCHEMA}")
-        pairs = []
-        for key, n in counts.items():
-            pairs += [F.lit(key), F.lit(chunk_count(n, chunk_rows))]
-        chunks_col = F.create_map(*pairs)[F.col(by)]
-        keys = [by]
-    order_first = [F.col(by).asc()] if by else []
-    ordered = with_position(leads, order_first + delivery_order(), "position")
+    keys = [by] if by else []
+    sizes = leads.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("account_id").alias("accounts"))
+    counts = [row for row in sizes.collect() if row["rows"]]  # one row per group
+    if not counts:
+        return spark.createDataFrame([], f"{by} int, {PAYLOAD_SCHEMA}" if by else PAYLOAD_SCHEMA)
+    order_first = [F.col(key).asc() for key in keys]
+    # Accounts numbered within their group, dealt evenly over the group's chunks.
+    plan, before = [], 0
+    for row in sorted(counts, key=lambda row: row[by] if by else 0):
+        plan.append((row[by] if by else 0, before, row["accounts"], chunk_count(row["rows"], chunk_rows)))
+        before += row["accounts"]
+    planned = spark.createDataFrame(plan, "plan_key int, first_account bigint, accounts bigint, chunks bigint")
+    accounts = with_position(leads.select(*keys, "account_id").distinct(), [*order_first, F.col("account_id")], "account_no")
+    rank = F.col("account_no") - 1 - F.col("first_account")
+    chunk_of = accounts.join(
+        F.broadcast(planned), (F.col(by) if by else F.lit(0)) == F.col("plan_key")
+    ).select(*keys, "account_id", F.floor(rank * F.col("chunks") / F.col("accounts")).cast("int").alias("chunk_no"))
+    ordered = with_position(leads.join(chunk_of, [*keys, "account_id"]), order_first + delivery_order(), "position")
     rows = ordered.select(
         *keys,
-        F.pmod(F.xxhash64("account_id"), chunks_col).cast("int").alias("chunk_no"),
+        "chunk_no",
         "position",
         F.to_json(json_ready(ordered), {"ignoreNullFields": "false"}).alias("json"),
     )

@@ -10,14 +10,14 @@ from the run id and chunk number that the receiver can use to drop repeats.
 
 from __future__ import annotations
 
-import os
 import time
-import uuid
 import urllib.error
 import urllib.request
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from ..functions.shipping import ship_by_value
@@ -45,31 +45,30 @@ class HttpTransport:
         )
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
-                status = response.status
-                if not 200 <= status < 300:
-                    raise DeliveryError(f"HTTP {status}: {response.read().decode('utf-8', 'replace')}")
+                if not 200 <= response.status < 300:
+                    raise DeliveryError(f"{self.url} answered {response.status}")
         except urllib.error.HTTPError as err:
-            body_text = err.read().decode("utf-8", "replace") if err.fp else "(no body)"
-            raise DeliveryError(f"HTTP {err.code}: {body_text}") from err
+            answer = err.read().decode("utf-8", "replace").strip()
+            raise DeliveryError(f"{self.url} answered {err.code} {err.reason}" + (answer and f": {answer}")) from err
         except urllib.error.URLError as err:
-            raise DeliveryError(f"network error: {err.reason}") from err
+            raise DeliveryError(f"{self.url} cannot be reached: {err.reason}") from err
 
 
 @dataclass(frozen=True)
 class FolderTransport:
     """Write each payload to ``<folder>/<key>.json``: a receiver for dry runs and
-    tests, on a folder every executor can reach. Re-posting a key rewrites the
-    same file, so repeats are harmless."""
+    tests, on a folder every executor can reach, named by a path or a URI.
+    Re-posting a key rewrites the same file, so repeats are harmless."""
 
     folder: str
 
     def post(self, body: str, key: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"{key}.json")
-        partial = os.path.join(self.folder, f".{key}.{uuid.uuid4().hex}.tmp")
-        with open(partial, "w", encoding="utf-8") as handle:
-            handle.write(body)
-        os.replace(partial, final)
+        store, folder = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(folder, recursive=True)
+        partial = f"{folder}/.{key}.{uuid.uuid4().hex}.tmp"
+        with store.open_output_stream(partial) as file:
+            file.write(body.encode("utf-8"))
+        store.move(partial, f"{folder}/{key}.json")
 
 
 def post_with_retry(transport, body: str, key: str, attempts: int, retry_delay_s: float) -> tuple[int, str | None]:
@@ -92,13 +91,11 @@ def deliver_payloads(
     run_id: str,
     attempts: int = 2,
     retry_delay_s: float = 300.0,
-    group_col: str | None = None,
 ) -> DataFrame:
     """POST every chunk from the executors; returns one status row per chunk.
 
-    With ``group_col`` (chunks of several runs at once) the group value is
-    part of each chunk's idempotency key. The result is lazy: evaluate it
-    once (see ``deliver``) so chunks are not posted twice.
+    The result is lazy: evaluate it once (see ``deliver``) so chunks are not
+    posted twice.
     """
     if transport is None:
         raise ValueError("no delivery target is set")
@@ -110,12 +107,8 @@ def deliver_payloads(
     def send(batches):
         for batch in batches:
             out = []
-            groups = batch[group_col] if group_col else [None] * len(batch)
-            for group, chunk_no, row_count, payload in zip(
-                groups, batch["chunk_no"], batch["row_count"], batch["payload"]
-            ):
-                prefix = run_id if group is None else f"{run_id}-{group}"
-                key = f"{prefix}-chunk-{int(chunk_no):05d}"
+            for chunk_no, row_count, payload in zip(batch["chunk_no"], batch["row_count"], batch["payload"]):
+                key = f"{run_id}-chunk-{int(chunk_no):05d}"
                 used, error = post_with_retry(transport, payload, key, attempts, retry_delay_s)
                 out.append((int(chunk_no), int(row_count), used, error is None, error))
             yield pd.DataFrame(out, columns=["chunk_no", "row_count", "attempts", "ok", "error"])
@@ -129,13 +122,12 @@ def deliver(
     run_id: str,
     attempts: int = 2,
     retry_delay_s: float = 300.0,
-    group_col: str | None = None,
 ) -> list:
     """Deliver all chunks and fail if any chunk failed on every attempt.
 
     Only the per-chunk status rows (one per chunk) come back to the driver.
     """
-    statuses = deliver_payloads(payloads, transport, run_id, attempts, retry_delay_s, group_col).collect()
+    statuses = deliver_payloads(payloads, transport, run_id, attempts, retry_delay_s).collect()
     failed = [s for s in statuses if not s["ok"]]
     if failed:
         first = failed[0]

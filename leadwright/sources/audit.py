@@ -23,6 +23,5 @@ def source_audit(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
             count = read_table(spark, path, name).count()
             rows.append((name, True, int(count), None))
         except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-            rows.append((name, False, None, message.splitlines()[0][:1000]))
+            rows.append((name, False, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)

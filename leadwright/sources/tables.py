@@ -9,6 +9,7 @@ should select and filter on the returned DataFrames rather than on copies.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import TABLE_SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table from ``path`` with the schema declared for ``name``.
+    """Read one input table from ``path``; its columns must fit the schema declared for ``name``.
 
     ``recursiveFileLookup`` lets a table be a single file, a folder of part
     files or a folder of appended batch folders (as the ledger writer makes).
+    A missing column fails here: read as NULL, a ledger without its key would
+    suppress nobody. Further columns are ignored.
     """
-    schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return check_columns(raw, name, further=True)
 
 
-def check_columns(df: DataFrame, name: str) -> DataFrame:
+def check_columns(df: DataFrame, name: str, further: bool = False) -> DataFrame:
     """Fail when a file's own columns or types do not fit the declared schema."""
     declared = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
     found = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in declared if c not in found]
     mismatched = [c for c in declared if c in found and found[c] != declared[c]]
-    extra = [c for c in found if c not in declared]
+    extra = [c for c in found if c not in declared and not further]
     if missing or mismatched or extra:
         raise ValueError(
             f"{name}: schema mismatch (missing={missing}, wrong type={mismatched}, unexpected={extra})"
@@ -47,9 +53,13 @@ def check_columns(df: DataFrame, name: str) -> DataFrame:
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table's files with their own footer schema and check it fits.
 
-    Used by the ingest jobs, which must reject a file rather than cast it.
+    Used by the ingest jobs, which must reject a file rather than cast it or
+    fill a column it lacks with NULL, so every file is checked by itself.
     """
     raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    files = raw.inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:  # reads footers only
+        list(pool.map(lambda file: check_columns(spark.read.parquet(file), name), files))
     return check_columns(raw, name)
 
 
@@ -65,6 +75,15 @@ class Tables:
     sent_ledger: DataFrame
 
 
+def catalog_tables(spark: SparkSession, names: dict[str, str]) -> Tables:
+    """The six tables read from the catalog; ``names`` maps each input to its catalog name."""
+
+    def read(name: str) -> DataFrame:
+        return check_columns(spark.table(names[name]), name, further=True)
+
+    return Tables(read("credit_usage"), *map(read, ("workspaces", "accounts", "crm_leads", "crm_contacts", "sent_ledger")))
+
+
 def load_tables(spark: SparkSession, base_dir: str, ledger_path: str | None = None) -> Tables:
     """Read all six tables from ``base_dir/<name>.parquet``.
 

@@ -1,7 +1,7 @@
 """Daily 09:00 runs driven by a usage stream read in load order.
 
-Run r fires once the stream has shown a row with ``loaded_at >= r`` (or when
-the input ends, for runs up to the last one) and sees exactly the rows loaded
+Run r fires once the stream has shown a row with ``loaded_at >= r`` (or, when the
+caller says that the input is complete, at its end) and sees exactly the rows loaded
 before r. Each micro-batch is first landed as a batch folder (written once per
 batch id); then every run that has fired and is not yet done is evaluated
 over the landed rows in one set of Spark jobs, and a progress marker records
@@ -22,7 +22,7 @@ from ..functions.columns import credits, run_time
 from ..plans.replay import AS_LOADED, first_sends, run_leads, workspace_run_micro
 from ..schemas import LEAD_COLUMNS, LEAD_DDL, USAGE
 from ..sinks.ledger_writer import _fs, safe_run_id
-from ..sinks.payload import lead_payload
+from ..sinks.payload import PAYLOAD_SCHEMA, lead_payload
 from ..sinks.webhook import deliver
 from ..sources.tables import Tables, read_table
 from .common import (
@@ -109,9 +109,12 @@ def run_stream(
     process,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    input_complete: bool = False,
 ) -> bool:
-    """Consume everything available at ``source``; True when the input was finished.
+    """Consume everything available at ``source``; False when stopped before its end.
 
+    The end of the files present is not the end of the input: more may land
+    before the next call. Only with ``input_complete`` do the runs still open fire.
     ``stop_after_batches`` stops the query early (to simulate an interruption).
     """
     seen = {"batches": 0}
@@ -134,7 +137,8 @@ def run_stream(
             query.stop()
             return False
     query.awaitTermination()
-    clock.finish(process)
+    if input_complete:
+        clock.finish(process)
     return True
 
 
@@ -172,6 +176,7 @@ def stream_threshold_alerts(
     rules: LeadRules,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    input_complete: bool = False,
 ) -> DataFrame:
     """Alert each workspace once, at the first run its loaded trailing week exceeds the threshold."""
     clock = RunClock(spark, out_dir, schedule)
@@ -183,6 +188,7 @@ def stream_threshold_alerts(
         alert_processor(spark, out_dir, schedule, rules),
         max_files_per_trigger,
         stop_after_batches,
+        input_complete,
     )
     return read_batches(spark, f"{out_dir.rstrip('/')}/alerts", "runs-", ALERT_SCHEMA)
 
@@ -210,19 +216,36 @@ def lead_processor(
     attempts: int = 2,
     retry_delay_s: float = 300.0,
 ):
-    """Evaluate fired runs over landed usage: deliver each run's new leads, then record them.
+    """Evaluate fired runs over landed usage, then deliver and record them one after the other.
 
-    Per run k the delivered rows are kept in ``deliveries/run-<k>`` and the
+    Per run k the rows to deliver are kept in ``deliveries/run-<k>`` and the
     ledger gains ``run-stream-<k>``; both are committed by a rename that is
-    skipped when the run's folder already exists, so a repeated run keeps
-    its first result and the ledger never records a run twice.
+    skipped when the run's folder already exists. A run is recorded before the
+    next one is posted, so after a failure exactly the runs not yet in the ledger
+    are delivered again, with the rows and keys they had.
     """
     out = out_dir.rstrip("/")
     deliveries = f"{out}/deliveries"
 
     stream_id = safe_run_id(f"stream-{schedule.first_run:%Y%m%dT%H%M}")
 
+    def deliver_pending() -> None:
+        recorded = set(list_batches(spark, ledger_dir, "run-stream-"))
+        names = [name for name in list_batches(spark, deliveries, "run-") if f"run-stream-{name[4:]}" not in recorded]
+        runs = sorted(int(name[4:]) for name in names)
+        if not runs:
+            return
+        staging = f"{out}/_staging-delivery-{uuid.uuid4().hex[:8]}"
+        committed = _with_run_index(spark, deliveries, runs)
+        lead_payload(committed, chunk_rows, by="run_k").write.partitionBy("run_k").parquet(f"{staging}/payloads")
+        _ledger_rows_by_run(committed).write.partitionBy("run_k").parquet(f"{staging}/ledger")
+        for k in runs:
+            payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{staging}/payloads/run_k={k}")
+            deliver(payloads, transport, f"{stream_id}-{k}", attempts, retry_delay_s)
+            _rename_once(spark, f"{staging}/ledger/run_k={k}", f"{ledger_dir.rstrip('/')}/run-stream-{k:06d}")
+
     def process(landed: DataFrame, k_from: int, k_to: int) -> None:
+        deliver_pending()
         window = sub_schedule(schedule, k_from, k_to)
         ledger = read_table(spark, ledger_dir, "sent_ledger")
         current = Tables(
@@ -244,13 +267,7 @@ def lead_processor(
         runs = sorted(int(name.split("=")[1]) for name in list_batches(spark, f"{staging}/rows", "run_k="))
         for k in runs:
             _rename_once(spark, f"{staging}/rows/run_k={k}", f"{deliveries}/run-{k:06d}")
-        if not runs:
-            return
-        # Deliver and record what is committed for each run (its first result).
-        committed = _with_run_index(spark, deliveries, runs)
-        payloads = lead_payload(committed, chunk_rows, by="run_k")
-        deliver(payloads, transport, stream_id, attempts, retry_delay_s, "run_k")
-        _write_ledger_runs(spark, committed, f"{staging}/ledger", ledger_dir, runs)
+        deliver_pending()
 
     return process
 
@@ -266,8 +283,8 @@ def _with_run_index(spark: SparkSession, deliveries: str, runs: list[int]) -> Da
     )
 
 
-def _write_ledger_runs(spark: SparkSession, keyed: DataFrame, stage: str, ledger_dir: str, runs: list[int]) -> None:
-    rows = keyed.select(
+def _ledger_rows_by_run(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
         "account_id",
         "workspace_id",
         "email",
@@ -280,9 +297,6 @@ def _write_ledger_runs(spark: SparkSession, keyed: DataFrame, stage: str, ledger
         F.col("run_at").alias("sent_at"),
         "run_k",
     )
-    rows.write.partitionBy("run_k").parquet(stage)
-    for k in runs:
-        _rename_once(spark, f"{stage}/run_k={k}", f"{ledger_dir.rstrip('/')}/run-stream-{k:06d}")
 
 
 def delivered_leads(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -305,14 +319,18 @@ def stream_leads(
     chunk_rows: int = 10_000,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    attempts: int = 2,
     retry_delay_s: float = 300.0,
+    input_complete: bool = False,
 ) -> DataFrame:
     """Run the daily lead job over a usage stream; returns every delivered row with run_at."""
     if transport is None:
         raise ValueError("no delivery target is set")
     clock = RunClock(spark, out_dir, schedule)
     process = lead_processor(
-        spark, tables, out_dir, ledger_dir, transport, schedule, rules, chunk_rows, retry_delay_s=retry_delay_s
+        spark, tables, out_dir, ledger_dir, transport, schedule, rules, chunk_rows, attempts, retry_delay_s
+    )
+    run_stream(
+        spark, source, clock, checkpoint_dir, process, max_files_per_trigger, stop_after_batches, input_complete
     )
-    run_stream(spark, source, clock, checkpoint_dir, process, max_files_per_trigger, stop_after_batches)
     return delivered_leads(spark, out_dir)

@@ -1,12 +1,10 @@
-"""Equivalent SQL for the streaming, ingest, audit and ledger-writing jobs.
+"""Equivalent SQL for the streaming, ingest and audit jobs.
 
 Each statement gives the final table the job reaches once all input has been
 read, over the input tables registered as views under their names.
 Placeholders in braces are filled by ``leadwright.functions.sqltext.render``.
 """
 
-from ..plans.lead_sql import NET_NEW_LEADS_SQL, REPLAY_AS_LOADED_SQL, RUN_SUMMARY_SQL
-
 LANDED_USAGE_SQL = """
 SELECT consumption_id, workspace_id, account_id, capability, micro_credits, created_at, loaded_at,
   CAST(created_at AS DATE) AS usage_date
@@ -32,17 +30,6 @@ UNION ALL SELECT 'crm_leads', COUNT(*), COUNT(lead_id), COUNT(*) - COUNT(lead_id
 UNION ALL SELECT 'crm_contacts', COUNT(*), COUNT(contact_id), COUNT(*) - COUNT(contact_id) FROM crm_contacts
 """
 
-APPEND_LEDGER_SQL = (
-    "SELECT account_id, workspace_id, email, first_name, last_name, domain, total_credits, crm_lead_id, "
-    "crm_contact_id, sent_at FROM sent_ledger UNION ALL "
-    "SELECT account_id, workspace_id, email, first_name, last_name, domain, user_credits, crm_lead_id, "
-    "crm_contact_id, TIMESTAMP '{as_of}' FROM (" + NET_NEW_LEADS_SQL + ") n"
-)
-
-LEAD_DELIVERY_RUN_SQL = RUN_SUMMARY_SQL
-
-STREAM_LEADS_SQL = REPLAY_AS_LOADED_SQL
-
 STREAM_WORKSPACE_CREDITS_SQL = """
 WITH bounds AS (
   SELECT CAST(CAST(MIN(created_at) AS DATE) AS TIMESTAMP) - INTERVAL 1 DAY AS lo,

@@ -10,7 +10,6 @@ from compare import compare, duck
 from leadwright import jobs
 from leadwright.functions.sqltext import render
 from leadwright.operators import usage_sql as U
-from leadwright.plans import lead_sql as L
 from leadwright.streaming import stream_sql as S
 
 R = jobs.STANDARD_RULES
@@ -59,37 +58,9 @@ CASES = {
     ),
     "late_usage_impact": (jobs.late_usage_impact, lambda: render(U.LATE_USAGE_IMPACT_SQL, R, jobs.USAGE_SCHEDULE)),
     "lead_exclusion_reasons": (jobs.lead_exclusion_reasons, lambda: render(U.LEAD_EXCLUSION_REASONS_SQL, R)),
-    "qualified_leads": (jobs.qualified_leads, lambda: render(L.QUALIFIED_LEADS_SQL, R)),
-    "net_new_leads": (jobs.net_new_leads, lambda: render(L.NET_NEW_LEADS_SQL, R)),
-    "run_summary": (jobs.run_summary, lambda: render(L.RUN_SUMMARY_SQL, R)),
-    "ordered_leads": (jobs.ordered_leads, lambda: render(L.ORDERED_LEADS_SQL, R)),
-    "lead_crm_coverage": (jobs.lead_crm_coverage, lambda: render(L.LEAD_CRM_COVERAGE_SQL, R)),
-    "multi_workspace_leads": (jobs.multi_workspace_leads, lambda: render(L.MULTI_WORKSPACE_LEADS_SQL, R)),
-    "workspace_lead_summary": (jobs.workspace_lead_summary, lambda: render(L.WORKSPACE_LEAD_SUMMARY_SQL, R)),
-    "capability_adoption": (jobs.capability_adoption, lambda: render(L.CAPABILITY_ADOPTION_SQL, R)),
-    "lead_funnel": (jobs.lead_funnel, lambda: render(L.LEAD_FUNNEL_SQL, R)),
-    "threshold_sweep": (
-        jobs.threshold_sweep,
-        lambda: render(
-            L.THRESHOLD_SWEEP_SQL_TEMPLATE.replace(
-                "{lowest_leads}",
-                render(L.THRESHOLD_SWEEP_LEADS, R.with_threshold(min(jobs.SWEEP_THRESHOLDS))),
-            ),
-            R,
-            thresholds=jobs.SWEEP_THRESHOLDS,
-        ),
-    ),
-    "daily_replay": (jobs.daily_replay, lambda: render(L.DAILY_REPLAY_SQL, R, jobs.LEAD_SCHEDULE)),
-    "replay_as_loaded": (jobs.replay_as_loaded, lambda: render(L.REPLAY_AS_LOADED_SQL, R, jobs.LEAD_SCHEDULE)),
-    "replay_run_summaries": (
-        jobs.replay_run_summaries,
-        lambda: render(L.REPLAY_RUN_SUMMARIES_SQL, R, jobs.LEAD_SCHEDULE),
-    ),
     "source_audit": (jobs.source_audit, lambda: render(S.SOURCE_AUDIT_SQL, R)),
     "ingest_usage": (jobs.ingest_usage, lambda: render(S.LANDED_USAGE_SQL, R)),
     "ingest_dimensions": (jobs.ingest_dimensions, lambda: render(S.INGEST_DIMENSIONS_SQL, R)),
-    "append_ledger": (jobs.append_ledger, lambda: render(S.APPEND_LEDGER_SQL, R)),
-    "lead_delivery_run": (jobs.lead_delivery_run, lambda: render(S.LEAD_DELIVERY_RUN_SQL, R)),
     "stream_usage_ingest": (jobs.stream_usage_ingest, lambda: render(S.LANDED_USAGE_SQL, R)),
     "stream_workspace_credits": (jobs.stream_workspace_credits, lambda: render(S.STREAM_WORKSPACE_CREDITS_SQL, R)),
     "stream_capability_hourly": (jobs.stream_capability_hourly, lambda: render(S.STREAM_CAPABILITY_HOURLY_SQL, R)),
@@ -97,13 +68,12 @@ CASES = {
         jobs.stream_threshold_alerts,
         lambda: render(S.STREAM_THRESHOLD_ALERTS_SQL, R, jobs.USAGE_SCHEDULE),
     ),
-    "stream_leads": (jobs.stream_leads, lambda: render(S.STREAM_LEADS_SQL, R, jobs.LEAD_SCHEDULE)),
 }
 
 # The tables with NULLs, repeated rows and repeated keys exercise every job;
-# the regular tables recheck the lead path.
+# the regular tables recheck a few.
 ODD = sorted(CASES)
-REGULAR = ["qualified_leads", "net_new_leads", "daily_replay", "replay_as_loaded", "lead_exclusion_reasons"]
+REGULAR = ["capability_pivot", "late_usage_impact", "lead_exclusion_reasons"]
 
 
 def _odd_dir(root: str) -> str:

@@ -65,10 +65,10 @@ def test_lead_stream_resumes_and_matches_the_replay(spark, sf001, scratch):
         retry_delay_s=0,
     )
     stream_leads(stop_after_batches=2, **args)
-    delivered = stream_leads(**args)
+    delivered = stream_leads(**args, input_complete=True)
     expected = replay_as_loaded(tables, jobs.STANDARD_RULES, jobs.LEAD_SCHEDULE)
     assert sorted(map(tuple, delivered.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-    again = stream_leads(**args)
+    again = stream_leads(**args, input_complete=True)
     assert again.count() == delivered.count()
 
 
@@ -84,7 +84,7 @@ def test_threshold_alerts_resume_without_repeats(spark, sf001, scratch):
         max_files_per_trigger=1,
     )
     stream_threshold_alerts(stop_after_batches=3, **args)
-    alerts = stream_threshold_alerts(**args)
+    alerts = stream_threshold_alerts(**args, input_complete=True)
     sql = render(stream_sql.STREAM_THRESHOLD_ALERTS_SQL, jobs.STANDARD_RULES, jobs.USAGE_SCHEDULE)
     assert compare(alerts, duck(sf001), sql) is None
 
