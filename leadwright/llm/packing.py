@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leadwright.functions.materialize import materialize
 from leadwright.llm.places import planned
 from leadwright.llm.rows import map_texts, texts_of
-from leadwright.llm.word_ids import encoder
+from leadwright.llm.word_ids import shared_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -138,7 +138,7 @@ def document_pieces(
 
     A document is its token ids and ``end_id``; null and empty texts are the end id alone.
     """
-    encode = encoder(tokenizer)
+    encode = shared_encoder(docs.sparkSession, tokenizer)
 
     def make():
         ids_of, end, step = encode(), np.array([end_id], "<u4").tobytes(), 4 * sequence_tokens

@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from leadwright.functions.materialize import materialize
 from leadwright.llm.checksums import crc32c, masked
 from leadwright.llm.rows import ROWS_AT_ONCE, as_batch, texts_of
-from leadwright.llm.word_ids import encoder
+from leadwright.llm.word_ids import shared_encoder
 from leadwright.session import new_run_dir
 
 END_ID = 1
@@ -65,7 +66,7 @@ def write_token_files(
     bytes an id are enough for vocabularies of up to 65,536; a larger id fails the job. An empty
     table gives no files.
     """
-    make, number = encoder(tokenizer), np.dtype(f"<u{id_bytes}")
+    make, number = shared_encoder(docs.sparkSession, tokenizer), np.dtype(f"<u{id_bytes}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -103,25 +104,28 @@ def write_token_files(
 def read_records(path: str, folder: str, records: np.ndarray | None = None) -> Iterator[bytes]:
     """Payloads of one file: all in order, or those of the given numbers in the order given."""
     store, _ = fs.FileSystem.from_uri(folder)
+
+    def record(file) -> bytes:
+        head = file.read(HEADER.itemsize)
+        return head and head + file.read(int.from_bytes(head[:8], "little") + 4)
+
     if records is None:
         with store.open_input_stream(f"{path}.rec", buffer_size=1 << 20) as file:
-            while head := file.read(HEADER.itemsize):
-                yield _payload(head, file)
+            yield from _checked(iter(lambda: record(file), b""))
         return
     with store.open_input_stream(f"{path}.idx") as file:
         offsets = np.frombuffer(file.read(), "<u8")
     with store.open_input_file(f"{path}.rec") as file:
-        for place in offsets[records].tolist():
-            file.seek(place)
-            yield _payload(file.read(HEADER.itemsize), file)
+        yield from _checked(record(file) for place in offsets[records].tolist() if file.seek(place) >= 0)
 
 
-def _payload(head: bytes, file) -> bytes:
-    length = int(np.frombuffer(head, HEADER)["length"][0])
-    payload = file.read(length + 4)
-    if framed([payload[:-4]])[0] != head + payload:
-        raise ValueError("a record does not match its checksums")
-    return payload[:-4]
+def _checked(records: Iterator[bytes]) -> Iterator[bytes]:
+    """Payloads of records; many checksums are computed at a time."""
+    while some := list(islice(records, ROWS_AT_ONCE)):
+        payloads = [record[HEADER.itemsize : -4] for record in some]
+        if framed(payloads) != some:
+            raise ValueError("a record does not match its checksums")
+        yield from payloads
 
 
 def token_digests(manifest: DataFrame) -> DataFrame:

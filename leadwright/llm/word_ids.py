@@ -7,6 +7,7 @@ import struct
 import unicodedata
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 500_000
@@ -68,8 +69,24 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encoder(path: str | None = None) -> Callable[[], Callable[[bytes], bytes]]:
-    """A factory of text-to-ids functions; the file is read here and travels with the tasks."""
+def encoder(path: str | None = None) -> WordIds:
     with open(path or default_tokenizer(), encoding="utf-8") as file:
-        definition = file.read()
-    return lambda: WordIds(definition).of_text
+        return WordIds(file.read())
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Callable[[bytes], bytes]]:
+    """A factory of text-to-ids functions for tasks; the file is read here and sent once.
+
+    A broadcast value lives as long as the Python worker that received it, so the words one task
+    has met are known to the worker's next tasks.
+    """
+    with open(path or default_tokenizer(), encoding="utf-8") as file:
+        shared = spark.sparkContext.broadcast({"definition": file.read()})
+
+    def make() -> Callable[[bytes], bytes]:
+        state = shared.value
+        if "words" not in state:
+            state["words"] = WordIds(state["definition"])
+        return state["words"].of_text
+
+    return make

@@ -47,7 +47,7 @@ def test_word_ids_equal_the_tokenizer(text):
     assert ids == FULL.encode(text.encode("utf-8", "replace").decode(), add_special_tokens=False).ids
 
 
-ENCODE = encoder()()
+ENCODE = encoder().of_text
 FULL = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
