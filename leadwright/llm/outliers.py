@@ -33,23 +33,33 @@ SETTLED = 0.01  # change of the logarithm of the determinant
 DISTANCE_STEPS = 32  # per doubling of the squared distance
 
 
-def _share(count: str) -> Column:
-    return F.sqrt(F.col(count) / F.greatest("word_chars", F.lit(1)))
+def transformed_statistics() -> dict[str, Column]:
+    def share(count: str, whole: str = "word_chars") -> Column:
+        return F.sqrt(F.col(count) / F.greatest(whole, F.lit(1)))
+
+    return {
+        "word_length": F.log((F.col("word_chars") + 1) / F.greatest("n_words", F.lit(1))),
+        "symbols": share("n_symbols"),
+        "capitals": share("n_upper"),
+        "marks": share("n_marks"),
+        "stutter": share("n_same_as_last", "n_words"),
+        "variety": F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1))),
+    }
 
 
 # Each statistic with the least standard deviation it is given: shares that are zero in nearly
 # every text would otherwise have no spread at all. Square roots and logarithms even out tails.
-STATISTICS: dict[str, tuple[Column, float]] = {
-    "word_length": (F.log((F.col("word_chars") + 1) / F.greatest("n_words", F.lit(1))), 0.05),
-    "symbols": (_share("n_symbols"), 0.05),
-    "capitals": (_share("n_upper"), 0.05),
-    "marks": (_share("n_marks"), 0.05),
-    "stutter": (F.sqrt(F.col("n_same_as_last") / F.greatest("n_words", F.lit(1))), 0.05),
-    "variety": (F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1))), 0.03),
+STATISTICS = {
+    "word_length": 0.05,
+    "symbols": 0.05,
+    "capitals": 0.05,
+    "marks": 0.05,
+    "stutter": 0.05,
+    "variety": 0.03,
 }
 NAMES = list(STATISTICS)
 SIZE = len(NAMES)
-FLOOR = np.array([floor for _, floor in STATISTICS.values()])
+FLOOR = np.array(list(STATISTICS.values()))
 PRODUCTS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
 
@@ -174,8 +184,7 @@ def quality_verdicts(
     )
     stats = materialize(text_stats(rows).withColumn("base_failed", failed))
     kinds = _kinds(stats.filter(~failed))
-    values = {name: column for name, (column, _) in STATISTICS.items()}
-    vectors = materialize(stats.join(kinds, ["lang", "source"], "left").withColumns(values))
+    vectors = materialize(stats.join(kinds, ["lang", "source"], "left").withColumns(transformed_statistics()))
     distance = _with_distance(vectors, robust_estimates(vectors.filter(~failed)))
     far = F.col("distance") > chi_square_quantile(CUTOFF, SIZE)
     return distance.select(

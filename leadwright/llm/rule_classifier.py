@@ -32,20 +32,17 @@ SEED = 11
 Rule = frozenset[tuple[int, str, float]]  # statistic, "<=" or ">", limit
 
 
-def _per(count: str, whole: str) -> Column:
-    return F.col(count) / F.greatest(whole, F.lit(1))
-
-
-STATISTICS: list[Column] = [
-    _per("word_chars", "n_words"),
-    _per("n_symbols", "word_chars"),
-    _per("n_dup_lines", "n_lines"),
-    _per("n_repeat_words", "n_words"),
-    _per("n_distinct_words", "n_words"),
-    _per("n_upper", "word_chars"),
-    _per("n_digits", "word_chars"),
-    _per("n_marks", "word_chars"),
-    _per("n_same_as_last", "n_words"),
+# Each statistic is one count of a text divided by another.
+STATISTICS = [
+    ("word_chars", "n_words"),
+    ("n_symbols", "word_chars"),
+    ("n_dup_lines", "n_lines"),
+    ("n_repeat_words", "n_words"),
+    ("n_distinct_words", "n_words"),
+    ("n_upper", "word_chars"),
+    ("n_digits", "word_chars"),
+    ("n_marks", "word_chars"),
+    ("n_same_as_last", "n_words"),
 ]
 
 
@@ -116,7 +113,9 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     text is an input. Null and empty texts are scored like any other, and an empty table gives no
     rows.
     """
-    statistics = F.array(*[column.cast("double") for column in STATISTICS]).alias("statistics")
+    statistics = F.array(
+        *[F.col(count) / F.greatest(whole, F.lit(1)) for count, whole in STATISTICS]
+    ).alias("statistics")
     sample = text_stats(texts_of(labelled, "label", text_col, label=F.col("label").cast("double")))
     score = fit_rules(materialize(sample.select("label", statistics)))
     stats = text_stats(texts_of(docs, id_col, text_col)).select("doc_id", statistics)
