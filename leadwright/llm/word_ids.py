@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 600_000
 PUNCTUATION = b".,;:!?#$%&*|"
 
 
