@@ -140,15 +140,22 @@ def attach_workspace_totals(users: DataFrame, rules: LeadRules) -> DataFrame:
     return users.join(totals, "workspace_id")
 
 
-def qualifying_user_usage(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
+def qualifying_user_usage(
+    window_rows: DataFrame, rules: LeadRules, capabilities=(), workspaces: DataFrame | None = None
+) -> DataFrame:
     """Per-user usage of qualifying workspaces, with the workspace's micro total.
 
     The per-user aggregate feeds both the totals and the rows, so it is
     materialised once (see ``functions.materialize``) and the window is
-    scanned a single time.
+    scanned a single time. What is written cannot be pruned later, so it holds
+    pivot cells only for the given ``capabilities`` and, if ``workspaces`` is
+    given, only users of those ``workspace_id`` values. A workspace's total
+    depends on none but its own rows, so the limit leaves it as it is.
     """
-    users = materialize(user_micro_usage(window_rows, rules.capabilities))
-    return attach_workspace_totals(users, rules)
+    users = user_micro_usage(window_rows, capabilities)
+    if workspaces is not None:
+        users = users.join(workspaces, "workspace_id", "left_semi")
+    return attach_workspace_totals(materialize(users), rules)
 
 
 def user_totals(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
@@ -163,20 +170,18 @@ def user_totals(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
 
 def capability_pivot(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
     """One wide row per (workspace, account) in qualifying workspaces, 18 pivot cells."""
-    return qualifying_user_usage(window_rows, rules).select(
+    return qualifying_user_usage(window_rows, rules, rules.capabilities).select(
         "workspace_id", "account_id", *pivot_output(rules.capabilities)
     )
 
 
-def positive_user_usage(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
-    """Qualifying-workspace users with a known account and a net positive micro sum."""
-    return qualifying_user_usage(window_rows, rules).where(
-        F.col("account_id").isNotNull() & (F.col("user_micro") > 0)
-    )
+def with_positive_usage(users: DataFrame) -> DataFrame:
+    """Users with a known account and a net positive micro sum."""
+    return users.where(F.col("account_id").isNotNull() & (F.col("user_micro") > 0))
 
 
 def positive_users(window_rows: DataFrame, rules: LeadRules) -> DataFrame:
-    return positive_user_usage(window_rows, rules).select(
+    return with_positive_usage(qualifying_user_usage(window_rows, rules)).select(
         "workspace_id",
         "account_id",
         credits("workspace_micro").alias("workspace_total_credits"),

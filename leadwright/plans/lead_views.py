@@ -9,10 +9,10 @@ from ..config import LeadRules
 from ..functions.columns import fold_case, ntz, contains_any
 from ..functions.ordering import with_position
 from ..functions.materialize import materialize
-from ..operators.usage import attach_workspace_totals, trailing_window, user_micro_usage
+from ..operators.usage import attach_workspace_totals, trailing_window, user_micro_usage, with_positive_usage
 from ..schemas import LEAD_COLUMNS
 from ..sources.tables import Tables
-from .leads import lead_rows_from_users, qualified_leads, sent_keys
+from .leads import eligible_users, sent_keys
 
 
 def delivery_order(columns: list[str] = LEAD_COLUMNS) -> list:
@@ -157,23 +157,19 @@ def lead_funnel(tables: Tables, rules: LeadRules) -> DataFrame:
     """Counts at each stage from active workspaces to net-new leads.
 
     Every stage derives from one materialised per-user aggregate of the
-    window and one materialised set of lead rows, so usage is scanned once;
+    window and the materialised accounts of its lead rows, so usage is scanned once;
     the stages are a union of one-row aggregates evaluated in a single job.
     """
     from ..operators.eligibility import eligible_workspaces
 
     window_rows = trailing_window(tables.usage, rules)
-    users_all = materialize(user_micro_usage(window_rows, rules.capabilities))
+    users_all = materialize(user_micro_usage(window_rows, capabilities=()))
     totals = users_all.groupBy("workspace_id").agg(F.sum("user_micro").alias("workspace_micro"))
     qualifying = totals.where(F.col("workspace_micro") > F.lit(rules.threshold_micros))
     eligible_ids = eligible_workspaces(tables.workspaces, rules).select("workspace_id").distinct()
     known = users_all.join(qualifying, "workspace_id").where(F.col("account_id").isNotNull())
-    positive = known.where(F.col("user_micro") > 0)
-    leads = materialize(
-        lead_rows_from_users(
-            positive, tables.workspaces, tables.accounts, tables.crm_leads, tables.crm_contacts, rules
-        ).select(*LEAD_COLUMNS)
-    )
+    positive = with_positive_usage(known)
+    leads = materialize(eligible_users(positive, tables.workspaces, tables.accounts, rules).select("account_id"))
     new = leads.join(sent_keys(tables.sent_ledger), "account_id", "left_anti")
 
     def stage(name: str, df: DataFrame, expr=None) -> DataFrame:
@@ -215,7 +211,7 @@ def threshold_sweep(tables: Tables, rules: LeadRules, thresholds: tuple[float, .
     ).alias("c")
 
     window_rows = trailing_window(tables.usage, lowest)
-    users_all = materialize(user_micro_usage(window_rows, lowest.capabilities))
+    users_all = materialize(user_micro_usage(window_rows, capabilities=()))
     workspaces = (
         users_all.groupBy("workspace_id")
         .agg(F.sum("user_micro").alias("micro_total"))
@@ -224,18 +220,8 @@ def threshold_sweep(tables: Tables, rules: LeadRules, thresholds: tuple[float, .
         .groupBy(F.col("c.threshold").alias("threshold"))
         .agg(F.count(F.lit(1)).alias("qualifying_workspaces"))
     )
-    users = attach_workspace_totals(users_all, lowest).where(
-        F.col("account_id").isNotNull() & (F.col("user_micro") > 0)
-    )
-    lead_rows = lead_rows_from_users(
-        users,
-        tables.workspaces,
-        tables.accounts,
-        tables.crm_leads,
-        tables.crm_contacts,
-        lowest,
-        extra=("workspace_micro",),
-    )
+    users = with_positive_usage(attach_workspace_totals(users_all, lowest))
+    lead_rows = eligible_users(users, tables.workspaces, tables.accounts, lowest)
     leads = (
         lead_rows.select("account_id", "workspace_micro", grid)
         .where(F.col("workspace_micro") > F.col("c.cut"))

@@ -4,12 +4,17 @@ Plan of ``qualified_leads``:
 
 1. filter usage to the trailing window (pushed into the scan);
 2. one aggregate per (workspace, account) computing totals and all pivot
-   cells together, with map-side partial aggregation;
+   cells together, with map-side partial aggregation, kept for eligible
+   workspaces only;
 3. workspace totals re-aggregated from (2), thresholded, joined back: every
    account counts toward its workspace's total before any account filter;
 4. keep known accounts with a positive micro sum;
 5. inner-join the eligible, de-duplicated workspace and account rows;
-6. left-join the earliest CRM lead and contact by lower-cased email.
+6. left-join the earliest CRM lead and contact by lower-cased email, for the
+   leads found and not for every account.
+
+Queries that only count leads stop after step 5, as the CRM never changes the
+number of rows.
 
 Joins are left to Catalyst and adaptive execution: the dimension sides are
 filtered and projected before the join, AQE broadcasts a side only when its
@@ -26,11 +31,25 @@ from ..config import LeadRules
 from ..functions.columns import credits
 from ..operators.crm import attach_crm_ids
 from ..operators.eligibility import eligible_accounts, eligible_workspaces
-from ..operators.usage import pivot_output, positive_user_usage, trailing_window
+from ..operators.usage import (
+    attach_workspace_totals,
+    pivot_output,
+    qualifying_user_usage,
+    trailing_window,
+    user_micro_usage,
+    with_positive_usage,
+)
 from ..schemas import CONTACT_OUTPUT, LEAD_COLUMNS, WORKSPACE_OUTPUT
 from ..sources.tables import Tables
 
 
+def eligible_users(users: DataFrame, workspaces: DataFrame, accounts: DataFrame, rules: LeadRules) -> DataFrame:
+    """One row per user and distinct pair of eligible workspace and account rows."""
+    ws = eligible_workspaces(workspaces, rules).select(*WORKSPACE_OUTPUT).distinct()
+    contacts = eligible_accounts(accounts, rules).select("account_id", *CONTACT_OUTPUT).distinct()
+    return users.join(ws, "workspace_id").join(contacts, "account_id")
+
+
 def lead_rows_from_users(
     users: DataFrame,
     workspaces: DataFrame,
@@ -47,11 +66,8 @@ def lead_rows_from_users(
     time) are carried through and used as extra join keys where present on
     both sides.
     """
-    ws = eligible_workspaces(workspaces, rules).select(*WORKSPACE_OUTPUT).distinct()
-    contacts = eligible_accounts(accounts, rules).select("account_id", *CONTACT_OUTPUT).distinct()
-    contacts = attach_crm_ids(contacts, crm_leads, crm_contacts)
-    joined = users.join(ws, "workspace_id").join(contacts, "account_id")
-    return joined.select(
+    found = eligible_users(users, workspaces, accounts, rules)
+    return attach_crm_ids(found, crm_leads, crm_contacts).select(
         "workspace_id",
         "workspace_name",
         "account_id",
@@ -77,9 +93,15 @@ def qualified_leads(tables: Tables, rules: LeadRules) -> DataFrame:
     per-capability usage, contact details and the earliest CRM ids.
     """
     window_rows = trailing_window(tables.usage, rules)
-    users = positive_user_usage(window_rows, rules)
+    eligible = eligible_workspaces(tables.workspaces, rules).select("workspace_id")
+    users = qualifying_user_usage(window_rows, rules, rules.capabilities, eligible)
     return lead_rows_from_users(
-        users, tables.workspaces, tables.accounts, tables.crm_leads, tables.crm_contacts, rules
+        with_positive_usage(users),
+        tables.workspaces,
+        tables.accounts,
+        tables.crm_leads,
+        tables.crm_contacts,
+        rules,
     ).select(*LEAD_COLUMNS)
 
 
@@ -122,5 +144,12 @@ def run_summary_from(leads: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def run_summary(tables: Tables, rules: LeadRules) -> DataFrame:
-    """Counts a run would report, without delivering or writing anything."""
-    return run_summary_from(qualified_leads(tables, rules), tables.sent_ledger)
+    """Counts a run would report, without delivering or writing anything.
+
+    Nothing is materialised either: the two branches of the totals join each
+    read only the usage columns they need.
+    """
+    totals = user_micro_usage(trailing_window(tables.usage, rules), capabilities=())
+    users = with_positive_usage(attach_workspace_totals(totals, rules))
+    leads = eligible_users(users, tables.workspaces, tables.accounts, rules)
+    return run_summary_from(leads.select("account_id"), tables.sent_ledger)

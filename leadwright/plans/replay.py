@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from ..config import CAPABILITY_PREFIXES, LeadRules, RunSchedule
 from ..functions.columns import credits, ntz, run_index_after, run_time
 from ..functions.materialize import materialize
+from ..operators.eligibility import eligible_workspaces
+from ..operators.usage import with_positive_usage
 from ..schemas import LEAD_COLUMNS
 from ..sources.tables import Tables
-from .leads import lead_rows_from_users, sent_keys
+from .leads import eligible_users, lead_rows_from_users, sent_keys
 
 # Each run looks back 7 days; a row therefore counts in 7 consecutive daily runs.
 WINDOW = timedelta(days=7)
@@ -113,8 +115,14 @@ def first_qualification(usage: DataFrame, schedule: RunSchedule, rules: LeadRule
     )
 
 
-def user_run_usage(usage: DataFrame, schedule: RunSchedule, view: str, capabilities=CAPABILITY_PREFIXES) -> DataFrame:
-    """Per (workspace, account, run): micro totals, actions and pivot cells."""
+def user_run_usage(
+    usage: DataFrame, schedule: RunSchedule, view: str, workspaces: DataFrame, capabilities=CAPABILITY_PREFIXES
+) -> DataFrame:
+    """Per (workspace, account, run): micro totals, actions and pivot cells.
+
+    Only the ``workspace_id`` values of ``workspaces`` are kept, before any row is
+    repeated for its runs.
+    """
     bounded = _run_bounds(usage, schedule, view)
     measures = ["user_micro", "user_actions"]
     cells = []
@@ -127,25 +135,30 @@ def user_run_usage(usage: DataFrame, schedule: RunSchedule, view: str, capabilit
         F.sum("micro_credits").alias("user_micro"), F.count(F.lit(1)).alias("user_actions"), *cells
     )
     return (
-        _expand_runs(pre)
+        _expand_runs(pre.join(workspaces, "workspace_id", "left_semi"))
         .groupBy("workspace_id", "account_id", "run_k")
         .agg(*_sum_measures(measures))
     )
 
 
-def run_leads(tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str) -> DataFrame:
-    """Every run's lead rows before suppression: the 34 lead columns plus run_k."""
-    users = materialize(user_run_usage(tables.usage, schedule, view, rules.capabilities))
+def positive_run_users(
+    tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str, capabilities=()
+) -> DataFrame:
+    """Every run's users with positive usage in eligible workspaces that qualify in that run."""
+    eligible = eligible_workspaces(tables.workspaces, rules).select("workspace_id")
+    users = materialize(user_run_usage(tables.usage, schedule, view, eligible, capabilities))
     totals = (
         users.groupBy("workspace_id", "run_k")
         .agg(F.sum("user_micro").alias("workspace_micro"))
         .where(F.col("workspace_micro") > F.lit(rules.threshold_micros))
     )
-    positive = users.join(totals, ["workspace_id", "run_k"]).where(
-        F.col("account_id").isNotNull() & (F.col("user_micro") > 0)
-    )
+    return with_positive_usage(users.join(totals, ["workspace_id", "run_k"]))
+
+
+def run_leads(tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str) -> DataFrame:
+    """Every run's lead rows before suppression: the 34 lead columns plus run_k."""
     return lead_rows_from_users(
-        positive,
+        positive_run_users(tables, rules, schedule, view, rules.capabilities),
         tables.workspaces,
         tables.accounts,
         tables.crm_leads,
@@ -188,7 +201,8 @@ def replay_as_loaded(tables: Tables, rules: LeadRules, schedule: RunSchedule) ->
 
 def replay_run_summaries(tables: Tables, rules: LeadRules, schedule: RunSchedule) -> DataFrame:
     """Sent, skipped and total per as-loaded run; every run of the schedule appears."""
-    leads = run_leads(tables, rules, schedule, AS_LOADED).select("account_id", "run_k")
+    users = positive_run_users(tables, rules, schedule, AS_LOADED)
+    leads = eligible_users(users, tables.workspaces, tables.accounts, rules).select("account_id", "run_k")
     keys = sent_keys(tables.sent_ledger).withColumn("_in_ledger", F.lit(True))
     marked = leads.join(keys, "account_id", "left").withColumn(
         "_first_k",
@@ -213,46 +227,47 @@ def replay_run_summaries(tables: Tables, rules: LeadRules, schedule: RunSchedule
 def late_usage_impact(usage: DataFrame, schedule: RunSchedule, rules: LeadRules) -> DataFrame:
     """Per run: usage a live run missed because it landed later, and flipped decisions.
 
-    A row is late for run k when it is inside k's event window but loaded at
-    or after the run: runs ``k_c .. min(k_c + 6, k_l - 1)``.
+    Run k's event window holds a row from its first run after ``created_at`` on, and
+    the live run saw it from the first run after ``loaded_at`` on; a row is late for
+    the runs that hold but did not see it. Sums by workspace and those two runs
+    answer everything, so usage is read once.
     """
-    k_c = run_index_after(F.col("created_at"), schedule.first_run, schedule.clock_offset)
-    k_l = run_index_after(F.col("loaded_at"), schedule.first_run, schedule.clock_offset)
-    last = schedule.n_runs - 1
-    late_pre = (
-        usage.where(
-            (F.col("created_at") >= ntz(schedule.first_run - WINDOW))
-            & (F.col("created_at") < ntz(schedule.last_run))
+    sums = (
+        usage.where(F.col("created_at") >= ntz(schedule.first_run - WINDOW))
+        .groupBy(
+            "workspace_id",
+            run_index_after(F.col("created_at"), schedule.first_run, schedule.clock_offset).alias("_held_from"),
+            run_index_after(F.col("loaded_at"), schedule.first_run, schedule.clock_offset).alias("_seen_from"),
         )
-        .withColumn("_lo", F.greatest(k_c, F.lit(0)))
-        .withColumn("_hi", F.least(k_c + F.lit(WINDOW_RUNS - 1), k_l - F.lit(1), F.lit(last)))
-        .groupBy("_lo", "_hi")
-        .agg(F.count(F.lit(1)).alias("late_rows"), F.sum("micro_credits").alias("late_micro"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("micro_credits").alias("micro"))
+        .withColumn("_lo", F.greatest(F.least("_held_from", "_seen_from"), F.lit(0)))
+        .withColumn("_hi", F.least(F.col("_held_from") + (WINDOW_RUNS - 1), F.lit(schedule.n_runs - 1)))
     )
-    late = _expand_runs(late_pre).groupBy("run_k").agg(
-        F.sum("late_rows").alias("late_rows"), F.sum("late_micro").alias("late_micro")
-    )
-    cut = F.lit(rules.threshold_micros)
-    event = workspace_run_micro(usage, schedule, EVENT_TIME).select(
-        "workspace_id", "run_k", (F.col("micro_total") > cut).alias("_event_q")
-    )
-    loaded = workspace_run_micro(usage, schedule, AS_LOADED).select(
-        "workspace_id", "run_k", (F.col("micro_total") > cut).alias("_loaded_q")
-    )
-    flipped = (
-        event.join(loaded, ["workspace_id", "run_k"], "full_outer")
-        .where(F.coalesce("_event_q", F.lit(False)) != F.coalesce("_loaded_q", F.lit(False)))
+    held = F.col("run_k") >= F.col("_held_from")
+    seen = F.coalesce(F.col("run_k") >= F.col("_seen_from"), F.lit(False))
+
+    def above(micro: str) -> Column:
+        return F.coalesce(F.col(micro) > F.lit(rules.threshold_micros), F.lit(False))
+
+    per_run = (
+        _expand_runs(sums)
+        .groupBy("workspace_id", "run_k")
+        .agg(
+            F.sum(F.when(held, F.col("micro"))).alias("held_micro"),
+            F.sum(F.when(seen, F.col("micro"))).alias("seen_micro"),
+            F.sum(F.when(held & ~seen, F.col("rows"))).alias("late_rows"),
+            F.sum(F.when(held & ~seen, F.col("micro"))).alias("late_micro"),
+        )
         .groupBy("run_k")
-        .agg(F.count(F.lit(1)).alias("flipped_workspaces"))
-    )
-    grid = run_grid(usage.sparkSession, schedule)
-    return (
-        grid.join(late, "run_k", "left")
-        .join(flipped, "run_k", "left")
-        .select(
-            "run_at",
-            F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-            F.coalesce(credits("late_micro"), F.lit(0.0)).alias("late_credits"),
-            F.coalesce("flipped_workspaces", F.lit(0)).cast("bigint").alias("flipped_workspaces"),
+        .agg(
+            F.sum("late_rows").alias("late_rows"),
+            F.sum("late_micro").alias("late_micro"),
+            F.count_if(above("held_micro") != above("seen_micro")).alias("flipped_workspaces"),
         )
     )
+    return run_grid(usage.sparkSession, schedule).join(per_run, "run_k", "left").select(
+        "run_at",
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+        F.coalesce(credits("late_micro"), F.lit(0.0)).alias("late_credits"),
+        F.coalesce("flipped_workspaces", F.lit(0)).cast("bigint").alias("flipped_workspaces"),
+    )
