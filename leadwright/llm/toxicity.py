@@ -27,7 +27,6 @@ from leadwright.llm.rows import texts_of, with_columns_of_text
 from leadwright.llm.rule_classifier import labelled_texts
 
 TRAINING_ROWS = 20_000
-FITTED_ROWS = 50_000
 MOST_STEMS = 1000
 LEAST_TEXTS, LEAST_SHARE = 4, 0.02  # of the toxic texts that a stem must occur in
 TOXIC_FROM = 0.5
@@ -204,10 +203,11 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
 def linear_score(seen: DataFrame, beliefs: DataFrame, signs: int) -> Column:
     """A score over ``signs`` from a logistic regression on the believed labels.
 
-    Texts with the same signs are one weighted row; the ``FITTED_ROWS`` most frequent are fitted.
+    Texts with the same signs are one weighted row. All of them are fitted: toxic texts show so many
+    different sets of signs that most sets are rare.
     """
     vector = F.udf(lambda found: SparseVector(signs, found, [1.0] * len(found)), VectorUDT())
-    kinds = seen.groupBy("signs", "votes").count().orderBy(F.desc("count"), "votes", "signs").limit(FITTED_ROWS)
+    kinds = seen.groupBy("signs", "votes").count()
     points = kinds.join(F.broadcast(beliefs), "votes").select(  # at most 65,536 combinations of votes
         vector("signs").alias("features"),
         F.explode(F.array(

@@ -5,13 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadwright.llm.folds import held_out
 from leadwright.llm.license_scan import license_notices
 from leadwright.llm.outliers import CORE_SHARE, chi_square_quantile, chi_square_share, quality_verdicts
 from leadwright.llm.rule_classifier import document_quality, path_rules
 from leadwright.llm.text_stats import COUNTS, counts_of
-from leadwright.llm.toxicity import document_toxicity, label_model, toxicity_scores
+from leadwright.llm.toxicity import document_toxicity, label_model, linear_score, toxicity_scores
 
 ODD = [None, "", " \n\n ", "x", "a b c a b c", "a\na\n\n\nb\na", "é ü\x0bö # $ <|>", "w " * 30000, "one two three one two three four"]
 
@@ -94,6 +95,14 @@ def test_toxicity_of_odd_texts(spark):
     assert toxicity_scores(docs.limit(0), nothing).count() == 0
 
 
+def test_rare_sets_of_signs_are_learned_from(spark):
+    common = spark.range(120_000).selectExpr("array(int(id % 250), int(250 + id % 60000 div 250)) AS signs", "0L AS votes")
+    rare = spark.range(200).selectExpr("array(int(id), 490) AS signs", "1L AS votes")
+    beliefs = spark.createDataFrame([(0, 0.0), (1, 1.0)], "votes long, belief double")
+    score = linear_score(common.union(rare), beliefs, 491)
+    assert spark.range(1).select(F.array(F.lit(3), F.lit(490)).alias("signs")).select(score).first()[0] > 0.5
+
+
 def test_the_label_model_finds_the_hidden_label():
     random = np.random.default_rng(2)
     toxic = random.random(20000) < 0.1
