@@ -27,7 +27,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75
 CUTOFF = 0.9999
-MIN_GROUP_ROWS = 200
 MAX_STEPS = 12
 SETTLED = 0.01  # change of the logarithm of the determinant
 DISTANCE_STEPS = 32  # per doubling of the squared distance
@@ -59,6 +58,7 @@ STATISTICS = {
 }
 NAMES = list(STATISTICS)
 SIZE = len(NAMES)
+MIN_GROUP_ROWS = 5 * SIZE  # a covariance of few more rows than statistics says little
 FLOOR = np.array(list(STATISTICS.values()))
 PRODUCTS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
@@ -100,9 +100,7 @@ def _first_estimate(vectors: DataFrame) -> DataFrame:
                 low, middle, high = np.array([getattr(row, name) for name in NAMES]).T
                 yield _estimate(row.kind, middle, np.diag(np.maximum((high - low) / 1.349, FLOOR) ** 2))
 
-    enough = F.count(F.lit(1)) >= MIN_GROUP_ROWS
-    groups = vectors.groupBy("kind").agg(*quartiles, enough.alias("enough")).filter("enough")
-    return groups.mapInPandas(fit, ESTIMATE)
+    return vectors.groupBy("kind").agg(*quartiles).mapInPandas(fit, ESTIMATE)
 
 
 def _with_distance(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -150,18 +148,33 @@ def _concentrate(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     return moments.groupBy("kind").applyInPandas(fit, ESTIMATE)
 
 
+def _pooled(named: DataFrame, pool: Column, *within: str) -> DataFrame:
+    """``named`` with small kinds replaced by ``pool``, one pool for each value of ``within``.
+
+    Where a pool would still be small, the least of the large kinds beside it joins it.
+    """
+    sizes = named.groupBy(*within, "kind").agg(F.sum("n").alias("size"))
+    small = F.col("size") < MIN_GROUP_ROWS
+    pools = sizes.groupBy(*within).agg(
+        F.sum(F.when(small, F.col("size"))).alias("rest"),
+        F.min(F.when(~small, F.struct("size", "kind")))["kind"].alias("least"),
+    )
+    beside = sizes.join(pools, list(within)) if within else sizes.crossJoin(pools)
+    joins = small | ((F.col("rest") < MIN_GROUP_ROWS) & (F.col("kind") == F.col("least")))
+    moved = beside.select("kind", F.when(joins, pool).otherwise(F.col("kind")).alias("pooled"))
+    return named.join(moved, "kind").drop("kind").withColumnRenamed("pooled", "kind")
+
+
 def _kinds(rows: DataFrame) -> DataFrame:
     """``lang``, ``source`` and ``kind``: the group itself, or what small groups are pooled into.
 
-    Groups of fewer than ``MIN_GROUP_ROWS`` rows join the other small ones of their language, and
-    small languages join each other.
+    Groups of fewer than ``MIN_GROUP_ROWS`` rows join other groups of their language, and small
+    languages join others, so a kind is small only if the whole table is.
     """
-    named = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") < MIN_GROUP_ROWS
-    rest = named.filter(small).groupBy("lang").agg((F.sum("n") >= MIN_GROUP_ROWS).alias("enough"))
-    pooled = F.when(F.col("enough"), F.to_json(F.struct("lang"))).otherwise("{}")
     own = F.to_json(F.struct("lang", "source", F.lit(True).alias("own")))
-    return named.join(rest, "lang", "left").select("lang", "source", F.when(small, pooled).otherwise(own).alias("kind"))
+    named = materialize(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", own))
+    by_language = _pooled(named, F.to_json(F.struct("lang")), "lang")
+    return _pooled(by_language, F.lit("{}")).select("lang", "source", "kind")
 
 
 def quality_verdicts(
@@ -175,8 +188,9 @@ def quality_verdicts(
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of their words in
     repeated windows; they are rejected and take no part in the estimates. A null text counts as
-    empty. A null language or source is a value of its own. Where even the pooled groups are too
-    small for an estimate, only the plain limits decide. An empty table gives no rows.
+    empty. A null language or source is a value of its own. Small groups are judged together with
+    others, so every text within the plain limits has a distance that decides. An empty table gives
+    no rows.
     """
     rows = texts_of(docs, id_col, text_col, lang=_value(lang_col), source=_value(source_col))
     failed = (F.col("n_words") < MIN_WORDS) | (

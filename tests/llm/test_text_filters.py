@@ -56,6 +56,23 @@ def test_outliers_go_and_prose_stays(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_outliers_of_small_groups_go(spark, others):
+    random = np.random.default_rng(4)
+    letters = np.array(list("etaoinshrdlu"))
+
+    def prose():
+        return " ".join("".join(random.choice(letters, random.integers(2, 9))) for _ in range(random.integers(60, 300)))
+
+    good = [(i, prose(), "en", f"site {i % 4}") for i in range(40)] + [(100, prose(), "fi", "site 0")]
+    good += [(1000 + i, prose(), "en", "hot") for i in range(others)]
+    # Junk made up for the test.
+    junk = [(200 + i, prose().replace(" ", "%% ").upper(), lang, "site 9") for i, lang in enumerate(["en", "en", "fi", None])]
+    found = quality_verdicts(spark.createDataFrame([*good, *junk], "doc_id long, text string, lang string, source string")).collect()
+    assert all(row.distance is not None for row in found)
+    assert {row.doc_id for row in found if row.kept} == {row[0] for row in good}
+
+
 def test_rules_are_the_paths_of_a_tree():
     tree = """DecisionTree of depth 2
   If (feature 0 <= 1.5)
