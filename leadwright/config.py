@@ -7,6 +7,7 @@ clock is captured once as ``as_of`` instead of being read per step.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -77,9 +78,14 @@ class LeadRules:
 
 
 def parse_threshold(value: str | float | int | None, default: float = 60.0) -> float:
-    """Parse a threshold setting; unset or empty gives the default, junk raises."""
+    """Parse a threshold setting; unset or empty gives the default, junk raises.
+
+    Text must be a plain decimal number: ``float`` would also take ``1_000``.
+    """
     if value is None or (isinstance(value, str) and value.strip() == ""):
         return float(default)
+    if isinstance(value, str) and not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value.strip()):
+        raise ValueError(f"threshold must be a number, got {value!r}")
     result = float(value)
     if math.isnan(result) or math.isinf(result):
         raise ValueError(f"threshold must be a finite number, got {value!r}")

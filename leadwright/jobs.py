@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import LeadRules, RunSchedule
+from .functions.materialize import materialize
 from .operators import crm as crm_ops
 from .operators import eligibility as elig
 from .operators import ledger as ledger_ops
@@ -268,7 +269,8 @@ def _seeded_ledger(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
 
 
 def lead_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payload.lead_payload(lead_plans.net_new_leads(_tables(spark, tables_dir), STANDARD_RULES), CHUNK_ROWS)
+    leads = materialize(lead_plans.net_new_leads(_tables(spark, tables_dir), STANDARD_RULES))
+    return payload.lead_payload(leads, CHUNK_ROWS)
 
 
 def deliver_leads(spark: SparkSession, tables_dir: str) -> DataFrame:

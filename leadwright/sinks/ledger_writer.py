@@ -2,10 +2,10 @@
 
 A ledger is a folder of batch folders, one per run (``run-<id>``), read with
 ``recursiveFileLookup``. A run's rows are written to a hidden staging folder
-(names starting with ``_`` are ignored by readers) and then renamed into place
-in one filesystem rename, which is atomic on HDFS and local filesystems. If
-the run's folder already exists the append is skipped, so retrying a run
-never records its rows twice. Existing rows are never rewritten.
+(names starting with ``_`` are ignored by readers), chosen by a marker file and
+then renamed into place. If the run's folder already exists the append is
+skipped, so neither a retry nor a second writer records its rows twice.
+Existing rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,24 +55,59 @@ def safe_run_id(run_id: str) -> str:
     return cleaned
 
 
+def stage_batch(rows: DataFrame, table_dir: str, batch_name: str) -> str:
+    """Write ``rows`` where readers of ``table_dir`` do not look; returns the folder."""
+    staging = f"{table_dir.rstrip('/')}/_staging-{batch_name}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(staging)
+    return staging
+
+
+def commit_batch(spark: SparkSession, staging: str, table_dir: str, batch_name: str) -> bool:
+    """Make a staged folder the batch ``batch_name``; False when another one has been chosen.
+
+    The choice is a marker file, created only if there is none, which file
+    systems decide for one writer alone. It names the chosen folder, and no
+    other is ever renamed to the batch. Whoever finds a marker without its
+    batch, as its writer died in between, finishes the rename.
+    """
+    table = table_dir.rstrip("/")
+    fs, marker = _fs(spark, f"{table}/_commits/{batch_name}")
+    _, target = _fs(spark, f"{table}/{batch_name}")
+    mine = True
+    try:
+        stream = fs.create(marker, False)
+        stream.write(bytearray(staging.encode("utf-8")))
+        stream.close()
+    except Py4JJavaError as error:
+        if not fs.exists(marker):
+            raise error
+        mine = False
+    chosen = staging if mine else _marked_folder(spark, f"{table}/_commits/{batch_name}")
+    if not fs.exists(target) and chosen:
+        fs.rename(_fs(spark, chosen)[1], target)
+    if not fs.exists(target):
+        raise RuntimeError(f"batch {batch_name} of {table} is chosen but not in place: run it again")
+    return mine
+
+
+def _marked_folder(spark: SparkSession, marker: str) -> str:
+    return spark.read.text(marker, wholetext=True).first()[0]
+
+
 def write_batch_once(spark: SparkSession, rows: DataFrame, table_dir: str, batch_name: str) -> bool:
     """Write ``rows`` as ``table_dir/batch_name`` unless it exists; True when written.
 
-    The rows are written to a staging folder first and renamed into place, so
-    readers see either none or all of the batch.
+    Readers see either none or all of the batch. Of several writers one wins,
+    and the others get False.
     """
-    final = f"{table_dir.rstrip('/')}/{batch_name}"
-    if path_exists(spark, final):
+    if path_exists(spark, f"{table_dir.rstrip('/')}/{batch_name}"):
         return False
-    staging = f"{table_dir.rstrip('/')}/_staging-{batch_name}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(staging)
-    fs, staged = _fs(spark, staging)
-    _, target = _fs(spark, final)
-    if not fs.rename(staged, target):
-        # Another writer committed the same batch first; drop our staged copy.
+    staging = stage_batch(rows, table_dir, batch_name)
+    written = commit_batch(spark, staging, table_dir, batch_name)
+    if not written:
+        fs, staged = _fs(spark, staging)
         fs.delete(staged, True)
-        return False
-    return True
+    return written
 
 
 def append_ledger(spark: SparkSession, leads: DataFrame, ledger_dir: str, run_id: str, sent_at) -> bool:

@@ -48,7 +48,8 @@ def lead_payload(
 
     With ``by`` (for example a run index) each group gets its own chunks, so
     several runs can be serialised in one job. With fewer accounts than chunks
-    there is one chunk per account.
+    there is one chunk per account. ``leads`` are read three times, so pass
+    rows that are written already.
     """
     spark = leads.sparkSession
     keys = [by] if by else []
@@ -60,7 +61,8 @@ def lead_payload(
     # Accounts numbered within their group, dealt evenly over the group's chunks.
     plan, before = [], 0
     for row in sorted(counts, key=lambda row: row[by] if by else 0):
-        plan.append((row[by] if by else 0, before, row["accounts"], chunk_count(row["rows"], chunk_rows)))
+        chunks = min(chunk_count(row["rows"], chunk_rows), row["accounts"])
+        plan.append((row[by] if by else 0, before, row["accounts"], chunks))
         before += row["accounts"]
     planned = spark.createDataFrame(plan, "plan_key int, first_account bigint, accounts bigint, chunks bigint")
     accounts = with_position(leads.select(*keys, "account_id").distinct(), [*order_first, F.col("account_id")], "account_no")

@@ -1,7 +1,7 @@
 """Readers for the six input tables.
 
-Each table is read with its declared schema. Parquet files whose column types
-do not fit the declared schema fail at read time, so drift is caught early.
+Each table is read with its declared schema, so no job is needed to infer it.
+Parquet files whose column types do not fit fail when they are read.
 Column pruning and filter pushdown happen in the parquet scan, so callers
 should select and filter on the returned DataFrames rather than on copies.
 """
@@ -13,6 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import TABLE_SCHEMAS
 
@@ -24,16 +26,40 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# The column of each table that must not be missing from any of its files. Read as NULL, a usage
+# file without credits would count for nothing and a ledger without its key would suppress nobody.
+REQUIRED_COLUMNS = {
+    "credit_usage": "micro_credits",
+    "workspaces": "workspace_id",
+    "accounts": "account_id",
+    "crm_leads": "email",
+    "crm_contacts": "email",
+    "sent_ledger": "account_id",
+}
+# What Spark gives for such a column where a file lacks it, as SQL and as a value.
+ABSENT = {LongType(): (f"{-(1 << 63)}L", -(1 << 63)), StringType(): ("'<no such column>'", "<no such column>")}
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table from ``path``; its columns must fit the schema declared for ``name``.
+    """Read one input table from ``path`` with the schema declared for ``name``.
 
     ``recursiveFileLookup`` lets a table be a single file, a folder of part
     files or a folder of appended batch folders (as the ledger writer makes).
-    A missing column fails here: read as NULL, a ledger without its key would
-    suppress nobody. Further columns are ignored.
+    No file is opened before the query runs. It then fails at the first file
+    that has a wrong type or lacks the table's required column. Further
+    columns are ignored.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    return check_columns(raw, name, further=True)
+    required = REQUIRED_COLUMNS[name]
+    fields = TABLE_SCHEMAS[name].fields
+    absent_sql, absent = ABSENT[TABLE_SCHEMAS[name][required].dataType]
+    marked = StructType([
+        StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent_sql} if f.name == required else None)
+        for f in fields
+    ])
+    raw = spark.read.option("recursiveFileLookup", "true").schema(marked).parquet(path)
+    fail = F.raise_error(F.lit(f"{name}: a file at {path} has no column {required}"))
+    checked = F.when(F.col(required) == F.lit(absent), fail).otherwise(F.col(required)).alias(required)
+    return raw.select(*[checked if f.name == required else f.name for f in fields])
 
 
 def check_columns(df: DataFrame, name: str, further: bool = False) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..config import LeadRules, RunSchedule
 from ..functions.columns import credits, run_time
-from ..plans.replay import AS_LOADED, first_sends, run_leads, workspace_run_micro
+from ..plans.replay import AS_LOADED, WINDOW, first_sends, run_leads, workspace_run_micro
 from ..schemas import LEAD_COLUMNS, LEAD_DDL, USAGE
-from ..sinks.ledger_writer import _fs, safe_run_id
+from ..sinks.ledger_writer import commit_batch, safe_run_id
 from ..sinks.payload import PAYLOAD_SCHEMA, lead_payload
 from ..sinks.webhook import deliver
 from ..sources.tables import Tables, read_table
@@ -47,6 +47,11 @@ def sub_schedule(schedule: RunSchedule, k_from: int, k_to: int) -> RunSchedule:
     )
 
 
+def _stamp(time: datetime) -> str:
+    """``time`` as text that sorts by time and may stand in a folder name."""
+    return time.isoformat(timespec="microseconds").replace(":", "").replace("-", "")
+
+
 class RunClock:
     """Landing, load clock and progress of one run-driven stream, under ``out_dir``."""
 
@@ -59,8 +64,12 @@ class RunClock:
     def landed_dir(self) -> str:
         return f"{self.out}/landed"
 
-    def landed(self) -> DataFrame:
-        return read_batches(self.spark, self.landed_dir, "batch-", USAGE)
+    def landed(self, since: datetime) -> DataFrame:
+        """Rows of the loads that hold actions from ``since`` on, told by the loads' names."""
+        names = [n for n in list_batches(self.spark, self.landed_dir, "batch-") if n.split("-to-")[1] >= _stamp(since)]
+        if not names:
+            return self.spark.createDataFrame([], USAGE)
+        return self.spark.read.schema(USAGE).parquet(*[f"{self.landed_dir}/{name}" for name in names])
 
     def done_runs(self) -> int:
         marks = list_batches(self.spark, f"{self.out}/progress", "upto-")
@@ -86,14 +95,17 @@ class RunClock:
         return latest
 
     def on_batch(self, batch: DataFrame, batch_id: int, process) -> None:
-        write_batch_once(self.spark, batch, self.landed_dir, batch_name(batch_id))
+        last_action = batch.agg(F.max("created_at")).first()[0]
+        landed_as = f"{batch_name(batch_id)}-to-{_stamp(last_action or datetime.min)}"
+        write_batch_once(self.spark, batch, self.landed_dir, landed_as)
         fired = closed_run_count(self.schedule, self.latest_load(batch_id, batch))
         self.advance(fired, process)
 
     def advance(self, fired: int, process) -> None:
         done = self.done_runs()
         if fired > done:
-            process(self.landed(), done, fired - 1)
+            window_start = self.schedule.first_run + done * self.schedule.every - WINDOW
+            process(self.landed(window_start), done, fired - 1)
             self.mark_done(fired - 1)
 
     def finish(self, process) -> None:
@@ -196,14 +208,6 @@ def stream_threshold_alerts(
 # ---- lead runs ---------------------------------------------------------------
 
 
-def _rename_once(spark: SparkSession, source: str, target: str) -> bool:
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        return False
-    return bool(fs.rename(src, dst))
-
-
 def lead_processor(
     spark: SparkSession,
     tables: Tables,
@@ -219,8 +223,7 @@ def lead_processor(
     """Evaluate fired runs over landed usage, then deliver and record them one after the other.
 
     Per run k the rows to deliver are kept in ``deliveries/run-<k>`` and the
-    ledger gains ``run-stream-<k>``; both are committed by a rename that is
-    skipped when the run's folder already exists. A run is recorded before the
+    ledger gains ``run-stream-<k>``; both are committed once, by the first writer. A run is recorded before the
     next one is posted, so after a failure exactly the runs not yet in the ledger
     are delivered again, with the rows and keys they had.
     """
@@ -242,7 +245,7 @@ def lead_processor(
         for k in runs:
             payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{staging}/payloads/run_k={k}")
             deliver(payloads, transport, f"{stream_id}-{k}", attempts, retry_delay_s)
-            _rename_once(spark, f"{staging}/ledger/run_k={k}", f"{ledger_dir.rstrip('/')}/run-stream-{k:06d}")
+            commit_batch(spark, f"{staging}/ledger/run_k={k}", ledger_dir, f"run-stream-{k:06d}")
 
     def process(landed: DataFrame, k_from: int, k_to: int) -> None:
         deliver_pending()
@@ -266,7 +269,7 @@ def lead_processor(
         sends.write.partitionBy("run_k").parquet(f"{staging}/rows")
         runs = sorted(int(name.split("=")[1]) for name in list_batches(spark, f"{staging}/rows", "run_k="))
         for k in runs:
-            _rename_once(spark, f"{staging}/rows/run_k={k}", f"{deliveries}/run-{k:06d}")
+            commit_batch(spark, f"{staging}/rows/run_k={k}", deliveries, f"run-{k:06d}")
         deliver_pending()
 
     return process

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.request
+import urllib.response
 from dataclasses import dataclass
 from datetime import timedelta
+from email.message import Message
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,11 +21,11 @@ from leadwright.operators.reports import approx_active_accounts
 from leadwright.plans.configured import configured_runs
 from leadwright.plans.delivery_run import lead_delivery_run
 from leadwright.plans.lead_views import threshold_sweep
-from leadwright.plans.leads import net_new_leads, run_summary
+from leadwright.plans.leads import net_new_leads, run_summary, sent_keys
 from leadwright.plans.replay import daily_replay
-from leadwright.sinks.ledger_writer import seed_ledger
+from leadwright.sinks.ledger_writer import commit_batch, seed_ledger, stage_batch, write_batch_once
 from leadwright.sinks.payload import lead_payload
-from leadwright.sinks.webhook import FolderTransport
+from leadwright.sinks.webhook import DeliveryError, FolderTransport, HttpTransport, post_with_retry
 from leadwright.sources.audit import source_audit
 from leadwright.sources.ingest import ingest_usage
 from leadwright.sources.tables import read_table
@@ -157,9 +161,63 @@ def test_files_that_lack_a_column_are_refused(spark, scratch):
     rows.drop("micro_credits").write.mode("append").parquet(f"{scratch}/usage")
     with pytest.raises(ValueError, match="micro_credits"):
         ingest_usage(spark, f"{scratch}/usage", f"{scratch}/table", f"{scratch}/quarantine")
-    make_tables(spark, ledger=["a1"]).sent_ledger.drop("account_id").write.parquet(f"{scratch}/ledger")
-    with pytest.raises(ValueError, match="account_id"):
-        read_table(spark, f"{scratch}/ledger", "sent_ledger")
+    ledger = make_tables(spark, ledger=["a1"]).sent_ledger
+    ledger.write.parquet(f"{scratch}/ledger")
+    assert sent_keys(read_table(spark, f"{scratch}/ledger", "sent_ledger")).count() == 1
+    ledger.drop("account_id").write.mode("append").parquet(f"{scratch}/ledger")
+    with pytest.raises(Exception, match="no column account_id"):
+        sent_keys(read_table(spark, f"{scratch}/ledger", "sent_ledger")).collect()
+
+
+def test_of_two_writers_of_one_batch_one_wins(spark, scratch):
+    staged = [stage_batch(spark.range(n), scratch, "run-1") for n in (3, 5)]
+    assert [commit_batch(spark, folder, scratch, "run-1") for folder in staged] == [True, False]
+    assert spark.read.option("recursiveFileLookup", "true").parquet(scratch).count() == 3
+    assert not write_batch_once(spark, spark.range(7), scratch, "run-1")
+
+
+def test_a_chosen_batch_is_put_in_place_by_the_next_writer(spark, scratch):
+    staged = [stage_batch(spark.range(n), scratch, "run-1") for n in (3, 5)]
+    os.mkdir(f"{scratch}/_commits")
+    with open(f"{scratch}/_commits/run-1", "w", encoding="utf-8") as marker:
+        marker.write(staged[0])
+    assert not commit_batch(spark, staged[1], scratch, "run-1")
+    assert spark.read.option("recursiveFileLookup", "true").parquet(scratch).count() == 3
+
+
+class Answers(urllib.request.BaseHandler):
+    """Answers requests within this process, in the order given."""
+
+    def __init__(self, *answers):
+        self.answers, self.requests = list(answers), []
+
+    def http_open(self, request):
+        self.requests.append(request)
+        answer = self.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        response = urllib.response.addinfourl(io.BytesIO(b"made-up answer"), Message(), request.full_url, answer)
+        response.msg = "status"
+        return response
+
+
+def test_http_answers(monkeypatch):
+    answers = Answers(200, 204, 500, 302, OSError("no route"))
+    opener = urllib.request.OpenerDirector()
+    for handler in (answers, urllib.request.HTTPErrorProcessor(), urllib.request.HTTPDefaultErrorHandler()):
+        opener.add_handler(handler)
+    monkeypatch.setattr(urllib.request, "_opener", opener)
+    target = HttpTransport("http://hooks.example/leads")
+    target.post('[{"name": "é"}]', "run-1-chunk-0")
+    sent = answers.requests[0]
+    assert (sent.get_method(), sent.data) == ("POST", '[{"name": "é"}]'.encode())
+    assert sent.get_header("Idempotency-key") == "run-1-chunk-0"
+    assert post_with_retry(target, "[]", "k", 1, 0) == (1, None)
+    assert post_with_retry(target, "[]", "k", 1, 0)[1].endswith("answered 500 status: made-up answer")
+    with pytest.raises(DeliveryError, match="302"):
+        target.post("[]", "k")
+    with pytest.raises(Exception, match="no route"):
+        target.post("[]", "k")
 
 
 def test_an_audit_reports_the_whole_error(spark, scratch):
@@ -177,5 +235,8 @@ def test_threshold_settings(spark):
     found = [tuple(row) for row in configured_runs(spark, names, [None, "12.5", "abc"], RULES).orderBy("setting_no").collect()]
     assert found == [(1, None, True, 60.0, 0, 1, 1), (2, "12.5", True, 12.5, 1, 1, 2), (3, "abc", False, None, None, None, None)]
     assert tuple(run_summary(tables, RULES).first()) == (0, 1, 1)
+    for junk in ("1_000", "１", "nan", "inf", "0x10", "1,5"):
+        with pytest.raises(ValueError, match="threshold"):
+            LeadRules(AS_OF, junk)
     with pytest.raises(Exception, match="no_such_table"):
         configured_runs(spark, names | {"accounts": "no_such_table"}, ["1"], RULES)
