@@ -4,6 +4,7 @@ so they stay inside whole-stage codegen."""
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +34,12 @@ def credits(micro: Column | str) -> Column:
     return (col / F.lit(float(MICROS_PER_CREDIT))).cast("double")
 
 
+def exact_credits(micro: Column | str) -> Column:
+    """Micro-credits to credits as a decimal number, without rounding."""
+    col = F.col(micro) if isinstance(micro, str) else micro
+    return (col * F.lit(Decimal(1) / MICROS_PER_CREDIT)).cast("decimal(28,6)")
+
+
 def fold_case(col: Column | str) -> Column:
     """Lower-case for matching only (full Unicode lower-casing, no trimming)."""
     return F.lower(F.col(col) if isinstance(col, str) else col)

@@ -11,20 +11,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .config import LeadRules, RunSchedule
+from .functions.columns import exact_credits, ntz
 from .functions.materialize import materialize
 from .operators import crm as crm_ops
 from .operators import eligibility as elig
 from .operators import ledger as ledger_ops
 from .operators import quality, reports
 from .operators import usage as usage_ops
-from .plans import configured, delivery_run, lead_views, replay
+from .plans import configured, crm_standing, delivery_run, forecast, lead_views, outreach, repeats, replay
 from .plans import leads as lead_plans
+from .plans import workspace_groups as groups
 from .schemas import TABLE_SCHEMAS
 from .session import new_run_dir
-from .sinks import ledger_writer, payload, webhook
-from .sources import audit, ingest
+from .sinks import ledger_writer, payload, payload_text, webhook
+from .sources import audit, ingest, merge
 from .sources.tables import Tables, load_tables, read_table, table_path
 from .streaming import capability_hourly, usage_ingest
 from .streaming import runs as stream_runs
@@ -37,6 +40,8 @@ LEAD_SCHEDULE = RunSchedule(first_run=datetime(2026, 3, 23, 9, 0, 0), last_run=d
 USAGE_SCHEDULE = RunSchedule(first_run=datetime(2026, 3, 9, 9, 0, 0), last_run=datetime(2026, 6, 29, 9, 0, 0))
 SWEEP_THRESHOLDS = (0.0, 10.0, 30.0, 60.0, 100.0, 250.0, 1000.0)
 CHUNK_ROWS = 10_000
+FORECAST_AS_OF = datetime(2026, 6, 22, 9, 0, 0)
+LOAD_CUTS = (datetime(2026, 6, 1), datetime(2026, 6, 22, 9, 0, 0))
 THRESHOLD_SETTINGS = [None, "", "0", "60", "12.5", "abc"]
 
 
@@ -170,9 +175,35 @@ def top_users_per_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_users_per_workspace(usage_ops.positive_users(_window(spark, tables_dir), STANDARD_RULES))
 
 
+def workspace_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.workspace_groups(_tables(spark, tables_dir), STANDARD_RULES)
+
+
+def threshold_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.threshold_forecast(_tables(spark, tables_dir).usage, STANDARD_RULES.at(FORECAST_AS_OF))
+
+
+def repeat_usage_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeats.repeat_usage_leads(_tables(spark, tables_dir), STANDARD_RULES)
+
+
+def lead_crm_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    leads = lead_plans.qualified_leads(t, STANDARD_RULES)
+    return crm_standing.lead_crm_status(leads, t.crm_leads, t.crm_contacts)
+
+
 # ---- ledger -------------------------------------------------------------
 
 
+def outreach_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outreach.outreach_outcomes(_tables(spark, tables_dir), STANDARD_RULES.as_of)
+
+
+def send_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outreach.send_audit(_tables(spark, tables_dir), STANDARD_RULES)
+
+
 def sent_account_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.sent_account_keys(_tables(spark, tables_dir).sent_ledger)
 
@@ -273,6 +304,11 @@ def lead_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload.lead_payload(leads, CHUNK_ROWS)
 
 
+def lead_payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = lead_plans.net_new_leads(_tables(spark, tables_dir), STANDARD_RULES, amount=exact_credits)
+    return payload_text.lead_payload_text(leads)
+
+
 def deliver_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the standard run's payload chunks to a folder receiver; one status row per chunk."""
     run_dir = new_run_dir(spark, "deliver-leads")
@@ -330,6 +366,16 @@ def ingest_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrected usage table after merging the usage in the order it was loaded, a few weeks at a time."""
+    table = f"{new_run_dir(spark, 'merge-usage')}/usage"
+    usage = _tables(spark, tables_dir).usage
+    for start, end in zip([None, *LOAD_CUTS], [*LOAD_CUTS, None], strict=True):
+        load = usage if start is None else usage.where(F.col("loaded_at") >= ntz(start))
+        merge.merge_usage(spark, load if end is None else load.where(F.col("loaded_at") < ntz(end)), table)
+    return merge.merged_usage(spark, table)
+
+
 def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "ingest-dimensions")
     return ingest.ingest_dimensions(spark, tables_dir, f"{run_dir}/snapshots")

@@ -14,14 +14,14 @@ from ..config import LeadRules
 from ..functions.columns import contains_any, first_match, fold_case, ntz
 
 
+def is_free_workspace(rules: LeadRules):
+    """Not internal, and plan equal to the free plan after lower-casing (untrimmed)."""
+    return (F.col("is_internal_workspace") == F.lit(False)) & (fold_case("plan") == F.lit(rules.plan.lower()))
+
+
 def workspace_is_eligible(rules: LeadRules):
-    """Not internal, plan equal to the free plan after lower-casing (untrimmed),
-    created on or after ``created_since``. Evaluates to NULL (fails) on NULLs."""
-    return (
-        (F.col("is_internal_workspace") == F.lit(False))
-        & (fold_case("plan") == F.lit(rules.plan.lower()))
-        & (F.col("workspace_created_at") >= ntz(rules.created_since))
-    )
+    """A free workspace created on or after ``created_since``. Evaluates to NULL (fails) on NULLs."""
+    return is_free_workspace(rules) & (F.col("workspace_created_at") >= ntz(rules.created_since))
 
 
 def eligible_workspaces(workspaces: DataFrame, rules: LeadRules) -> DataFrame:

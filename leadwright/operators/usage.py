@@ -114,11 +114,11 @@ def user_micro_usage(window_rows: DataFrame, capabilities=CAPABILITY_PREFIXES) -
     )
 
 
-def pivot_output(capabilities=CAPABILITY_PREFIXES) -> list:
+def pivot_output(capabilities=CAPABILITY_PREFIXES, amount=credits) -> list:
     """Pivot cells in output form: credits in credits, actions as counts."""
     cols = []
     for _, prefix in capabilities:
-        cols.append(credits(f"{prefix}_micro").alias(f"{prefix}_credits"))
+        cols.append(amount(f"{prefix}_micro").alias(f"{prefix}_credits"))
         cols.append(F.col(f"{prefix}_actions"))
     return cols
 

@@ -58,13 +58,14 @@ def lead_rows_from_users(
     crm_contacts: DataFrame,
     rules: LeadRules,
     extra: tuple[str, ...] = (),
+    amount=credits,
 ) -> DataFrame:
     """Turn positive per-user usage into 34-column lead rows.
 
     ``users`` has workspace_id, account_id, user_micro, user_actions,
     workspace_micro and the pivot cells; ``extra`` columns (such as a run
     time) are carried through and used as extra join keys where present on
-    both sides.
+    both sides. ``amount`` turns micro-credits into credits.
     """
     found = eligible_users(users, workspaces, accounts, rules)
     return attach_crm_ids(found, crm_leads, crm_contacts).select(
@@ -74,10 +75,10 @@ def lead_rows_from_users(
         "plan",
         "workspace_created_at",
         "billable_accounts",
-        credits("workspace_micro").alias("workspace_total_credits"),
-        credits("user_micro").alias("user_credits"),
+        amount("workspace_micro").alias("workspace_total_credits"),
+        amount("user_micro").alias("user_credits"),
         "user_actions",
-        *pivot_output(rules.capabilities),
+        *pivot_output(rules.capabilities, amount),
         *CONTACT_OUTPUT,
         "crm_lead_id",
         "crm_contact_id",
@@ -85,23 +86,27 @@ def lead_rows_from_users(
     )
 
 
-def qualified_leads(tables: Tables, rules: LeadRules) -> DataFrame:
+def lead_users(usage: DataFrame, workspaces: DataFrame, rules: LeadRules, capabilities=()) -> DataFrame:
+    """Users with positive usage in eligible workspaces above the threshold."""
+    eligible = eligible_workspaces(workspaces, rules).select("workspace_id")
+    return with_positive_usage(qualifying_user_usage(trailing_window(usage, rules), rules, capabilities, eligible))
+
+
+def qualified_leads(tables: Tables, rules: LeadRules, amount=credits) -> DataFrame:
     """Free-plan external users of workspaces above the credit threshold.
 
     One row per qualifying workspace and known account with net positive
     usage, per distinct pair of eligible workspace and account rows, with
     per-capability usage, contact details and the earliest CRM ids.
     """
-    window_rows = trailing_window(tables.usage, rules)
-    eligible = eligible_workspaces(tables.workspaces, rules).select("workspace_id")
-    users = qualifying_user_usage(window_rows, rules, rules.capabilities, eligible)
     return lead_rows_from_users(
-        with_positive_usage(users),
+        lead_users(tables.usage, tables.workspaces, rules, rules.capabilities),
         tables.workspaces,
         tables.accounts,
         tables.crm_leads,
         tables.crm_contacts,
         rules,
+        amount=amount,
     ).select(*LEAD_COLUMNS)
 
 
@@ -123,8 +128,8 @@ def suppress_sent(leads: DataFrame, ledger: DataFrame) -> DataFrame:
     return leads.join(sent_keys(ledger), "account_id", "left_anti").select(*leads.columns)
 
 
-def net_new_leads(tables: Tables, rules: LeadRules) -> DataFrame:
-    return suppress_sent(qualified_leads(tables, rules), tables.sent_ledger)
+def net_new_leads(tables: Tables, rules: LeadRules, amount=credits) -> DataFrame:
+    return suppress_sent(qualified_leads(tables, rules, amount), tables.sent_ledger)
 
 
 def run_summary_from(leads: DataFrame, ledger: DataFrame) -> DataFrame:

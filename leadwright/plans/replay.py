@@ -142,11 +142,17 @@ def user_run_usage(
 
 
 def positive_run_users(
-    tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str, capabilities=()
+    tables: Tables, rules: LeadRules, schedule: RunSchedule, view: str, capabilities=(), runs: DataFrame | None = None
 ) -> DataFrame:
-    """Every run's users with positive usage in eligible workspaces that qualify in that run."""
+    """Every run's users with positive usage in eligible workspaces that qualify in that run.
+
+    ``runs`` limits the runs evaluated to its ``run_k`` values.
+    """
     eligible = eligible_workspaces(tables.workspaces, rules).select("workspace_id")
-    users = materialize(user_run_usage(tables.usage, schedule, view, eligible, capabilities))
+    users = user_run_usage(tables.usage, schedule, view, eligible, capabilities)
+    if runs is not None:
+        users = users.join(runs, "run_k", "left_semi")
+    users = materialize(users)
     totals = (
         users.groupBy("workspace_id", "run_k")
         .agg(F.sum("user_micro").alias("workspace_micro"))

@@ -55,9 +55,23 @@ def safe_run_id(run_id: str) -> str:
     return cleaned
 
 
+def committed_batches(spark: SparkSession, table_dir: str, prefix: str) -> list[str]:
+    """Names of the batch folders under ``table_dir`` that start with ``prefix``, sorted."""
+    fs, folder = _fs(spark, table_dir)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def staging_folder(table_dir: str, batch_name: str) -> str:
+    """A fresh folder name that readers of ``table_dir`` do not look into."""
+    return f"{table_dir.rstrip('/')}/_staging-{batch_name}-{uuid.uuid4().hex[:8]}"
+
+
 def stage_batch(rows: DataFrame, table_dir: str, batch_name: str) -> str:
-    """Write ``rows`` where readers of ``table_dir`` do not look; returns the folder."""
-    staging = f"{table_dir.rstrip('/')}/_staging-{batch_name}-{uuid.uuid4().hex[:8]}"
+    """Write ``rows`` next to the batches of ``table_dir``, unseen by readers; returns the folder."""
+    staging = staging_folder(table_dir, batch_name)
     rows.write.mode("errorifexists").parquet(staging)
     return staging
 

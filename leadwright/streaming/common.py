@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..config import RunSchedule
 from ..schemas import USAGE
 from ..sinks.ledger_writer import _fs, path_exists, write_batch_once
+from ..sinks.ledger_writer import committed_batches as list_batches
 
 __all__ = [
     "usage_stream",
@@ -50,14 +51,6 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
-def list_batches(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of committed batch folders under ``folder`` starting with ``prefix``."""
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(prefix))
-
-
 def read_batches(spark: SparkSession, folder: str, prefix: str, schema: str) -> DataFrame:
     """Union of the committed batch folders (an empty frame when there are none)."""
     names = list_batches(spark, folder, prefix)

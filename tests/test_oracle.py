@@ -10,6 +10,7 @@ from compare import compare, duck
 from leadwright import jobs
 from leadwright.functions.sqltext import render
 from leadwright.operators import usage_sql as U
+from leadwright.plans import outreach_sql as O
 from leadwright.streaming import stream_sql as S
 
 R = jobs.STANDARD_RULES
@@ -58,6 +59,8 @@ CASES = {
     ),
     "late_usage_impact": (jobs.late_usage_impact, lambda: render(U.LATE_USAGE_IMPACT_SQL, R, jobs.USAGE_SCHEDULE)),
     "lead_exclusion_reasons": (jobs.lead_exclusion_reasons, lambda: render(U.LEAD_EXCLUSION_REASONS_SQL, R)),
+    "merge_usage": (jobs.merge_usage, lambda: render(O.MERGED_USAGE_SQL, R)),
+    "outreach_outcomes": (jobs.outreach_outcomes, lambda: render(O.OUTREACH_OUTCOMES_SQL, R)),
     "source_audit": (jobs.source_audit, lambda: render(S.SOURCE_AUDIT_SQL, R)),
     "ingest_usage": (jobs.ingest_usage, lambda: render(S.LANDED_USAGE_SQL, R)),
     "ingest_dimensions": (jobs.ingest_dimensions, lambda: render(S.INGEST_DIMENSIONS_SQL, R)),
@@ -73,7 +76,7 @@ CASES = {
 # The tables with NULLs, repeated rows and repeated keys exercise every job;
 # the regular tables recheck a few.
 ODD = sorted(CASES)
-REGULAR = ["capability_pivot", "late_usage_impact", "lead_exclusion_reasons"]
+REGULAR = ["capability_pivot", "late_usage_impact", "lead_exclusion_reasons", "outreach_outcomes"]
 
 
 def _odd_dir(root: str) -> str:
