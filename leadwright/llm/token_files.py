@@ -97,7 +97,8 @@ def write_token_files(
 
     schema = "part bigint, path string, n_records bigint, n_tokens bigint, id_bytes bigint"
     names = [field.split()[0] for field in schema.split(", ")]
-    ordered = texts_of(docs, id_col, text_col).orderBy("doc_id", "text")
+    # Ranges are chosen from a sample of the sort keys on the driver: ids alone, no texts.
+    ordered = texts_of(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return materialize(ordered.mapInArrow(write, schema).withColumn("folder", F.lit(folder)))
 
 
