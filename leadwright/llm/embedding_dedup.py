@@ -66,7 +66,8 @@ def linked_vectors(distinct: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "buckets"])
 
     kind = distinct.schema["vector"].dataType.simpleString()
-    rows = distinct.mapInArrow(hashed, f"node bigint, copies bigint, size int, vector {kind}, buckets array<int>")
+    schema = f"node bigint, copies bigint, size int, vector {kind}, buckets array<int>"
+    rows = materialize(distinct.mapInArrow(hashed, schema))
     placed = rows.select("*", F.posexplode("buckets").alias("part", "signs"))
     run = ["size", "part", "signs", "first", "second"]
     runs = (

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwright.functions.materialize import materialize
@@ -32,14 +32,15 @@ def comparable_blocks(rows: DataFrame, bucket: list[str], row_id: str, block_row
 
     A bucket of up to ``block_rows`` rows is one run. A larger one is cut into blocks, and each
     pair of blocks is a run, so a hot bucket spreads over many tasks and no pair is lost. Adds
-    ``block``, the row's own block, and ``first`` and ``second``, the blocks of the run. Rows
-    alone in their bucket are left out: they have nothing to be compared with.
+    ``block``, the row's own block, and ``first`` and ``second``, the blocks of the run.
+
+    Buckets are counted with partial sums and only the large ones are joined back, so no task ever
+    holds a hot bucket. ``rows`` are read twice.
     """
-    size = F.count(F.lit(1)).over(Window.partitionBy(*bucket))
-    blocks = F.ceil(F.col("_size") / block_rows).cast("int")
+    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") > block_rows)
+    blocks = F.coalesce(F.ceil(F.col("_size") / block_rows), F.lit(1)).cast("int")
     cut = (
-        rows.withColumn("_size", size)
-        .filter("_size > 1")
+        rows.join(sizes, bucket, "left")
         .withColumn("block", F.pmod(F.xxhash64(row_id), blocks).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )

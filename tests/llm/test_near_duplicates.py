@@ -40,12 +40,19 @@ def test_every_pair_of_a_large_bucket_meets(spark):
     rows = spark.range(50).selectExpr("id", "0 AS bucket").union(spark.createDataFrame([(99, 1)], "id long, bucket int"))
     runs = {}
     for row in comparable_blocks(rows, ["bucket"], "id", 10).collect():
-        runs.setdefault((row.first, row.second), set()).add(row.id)
-    met = {(a, b) for run in runs.values() for a in run for b in run}
-    assert met == {(a, b) for a in range(50) for b in range(50)}
+        runs.setdefault((row.bucket, row.first, row.second), set()).add(row.id)
+    met = {(a, b) for run in runs.values() for a in run for b in run if a != b}
+    assert met == {(a, b) for a in range(50) for b in range(50) if a != b}
     assert max(map(len, runs.values())) < 50
 
 
+def test_a_hot_bucket_is_spread_over_tasks(spark):
+    rows = spark.range(200_000).selectExpr("id", "IF(id % 1000 = 0, id, 7) AS bucket")
+    runs = comparable_blocks(rows, ["bucket"], "id", 50_000)
+    assert "Window" not in runs._jdf.queryExecution().executedPlan().toString()
+    assert max(row["count"] for row in runs.groupBy("bucket", "first", "second").count().collect()) < 110_000
+
+
 TEXTS = [
     None,
     "",
