@@ -13,6 +13,7 @@ task, and nothing but those sums is shuffled.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75
 CUTOFF = 0.9999
-MAX_STEPS = 12
-SETTLED = 0.01  # change of the logarithm of the determinant
+SETTLED = 0.01  # least fall of the logarithm of the determinant that is worth another step
+MOST_SENT = 10_000  # groups whose estimates, half a kilobyte each, are sent to every task
 DISTANCE_STEPS = 32  # per doubling of the squared distance
 
 
@@ -103,24 +104,35 @@ def _first_estimate(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("kind").agg(*quartiles).mapInPandas(fit, ESTIMATE)
 
 
-def _with_distance(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``vectors`` with the squared Mahalanobis distance from their group's centre; null without an estimate."""
+def _sent(groups: DataFrame) -> DataFrame:
+    """A table of one row per group, to be sent to the tasks unless there are very many groups."""
+    return F.broadcast(groups) if groups.count() <= MOST_SENT else groups
+
+
+def _with_distance(vectors: DataFrame, estimates: DataFrame, how: str = "left") -> DataFrame:
+    """``vectors`` with the squared Mahalanobis distance from their group's centre."""
     apart = [F.col(name) - F.col("centre")[i] for i, name in enumerate(NAMES)]
     terms = [apart[i] * apart[j] * F.col("inverse")[i * SIZE + j] * (1 if i == j else 2) for i, j in PRODUCTS]
-    return vectors.join(estimates, "kind", "left").withColumn("distance", sum(terms[1:], terms[0]))
+    return vectors.join(_sent(estimates), "kind", how).withColumn("distance", sum(terms[1:], terms[0]))
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each kind's core, concentrated until its spread settles."""
-    estimates = materialize(_first_estimate(vectors))
-    for _ in range(MAX_STEPS):
-        closer = materialize(_concentrate(vectors, estimates))
-        before = estimates.select("kind", F.col("spread").alias("before"))
-        change = closer.join(before, "kind").agg(F.max(F.abs(F.col("spread") - F.col("before")))).first()[0]
-        estimates = closer
-        if change is None or change < SETTLED:
-            break
-    return estimates
+    """Centre and inverse covariance of each kind's core, concentrated until its spread settles.
+
+    Every kind goes on for itself as long as a step lowers the logarithm of its determinant by
+    ``SETTLED``. It cannot fall below that of the least spread, so the steps come to an end.
+    """
+    first = _first_estimate(vectors).withColumn("spread", F.lit(float("inf")))
+    unsettled, settled = materialize(first), []
+    while not unsettled.isEmpty():
+        before = unsettled.select("kind", *[F.col(name).alias(f"old_{name}") for name in ("centre", "inverse", "spread")])
+        steps = materialize(_concentrate(vectors, unsettled).join(before, "kind"))
+        goes_on = F.col("spread") < F.col("old_spread") - SETTLED
+        better = F.col("spread") < F.col("old_spread")
+        kept = [F.when(better, F.col(name)).otherwise(F.col(f"old_{name}")).alias(name) for name in ("centre", "inverse", "spread")]
+        settled.append(steps.filter(~goes_on).select("kind", *kept))
+        unsettled = steps.filter(goes_on).select("kind", "centre", "inverse", "spread")
+    return materialize(reduce(DataFrame.unionAll, settled, first.limit(0)))
 
 
 def _concentrate(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -129,8 +141,7 @@ def _concentrate(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(f"sum_{i}") for i, name in enumerate(NAMES)]
     sums += [F.sum(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"sum_{i}_{j}") for i, j in PRODUCTS]
     moments = (
-        _with_distance(vectors, estimates)
-        .filter("distance IS NOT NULL")
+        _with_distance(vectors, estimates, "inner")
         .groupBy("kind", step.alias("step"))
         .agg(F.count(F.lit(1)).alias("n"), *sums)
     )
@@ -148,33 +159,25 @@ def _concentrate(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     return moments.groupBy("kind").applyInPandas(fit, ESTIMATE)
 
 
-def _pooled(named: DataFrame, pool: Column, *within: str) -> DataFrame:
-    """``named`` with small kinds replaced by ``pool``, one pool for each value of ``within``.
-
-    Where a pool would still be small, the least of the large kinds beside it joins it.
-    """
-    sizes = named.groupBy(*within, "kind").agg(F.sum("n").alias("size"))
-    small = F.col("size") < MIN_GROUP_ROWS
-    pools = sizes.groupBy(*within).agg(
-        F.sum(F.when(small, F.col("size"))).alias("rest"),
-        F.min(F.when(~small, F.struct("size", "kind")))["kind"].alias("least"),
-    )
-    beside = sizes.join(pools, list(within)) if within else sizes.crossJoin(pools)
-    joins = small | ((F.col("rest") < MIN_GROUP_ROWS) & (F.col("kind") == F.col("least")))
-    moved = beside.select("kind", F.when(joins, pool).otherwise(F.col("kind")).alias("pooled"))
-    return named.join(moved, "kind").drop("kind").withColumnRenamed("pooled", "kind")
-
-
 def _kinds(rows: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and ``kind``: the group itself, or what small groups are pooled into.
+    """For each ``lang`` and ``source`` the ``kind`` that judges its rows, and the ``fits`` they take part in.
 
-    Groups of fewer than ``MIN_GROUP_ROWS`` rows join other groups of their language, and small
-    languages join others, so a kind is small only if the whole table is.
+    A group of ``MIN_GROUP_ROWS`` or more has an estimate of its own. A smaller one borrows that of
+    its whole language, or of all rows if the language is small too. Lending changes nothing for
+    the large groups.
     """
-    own = F.to_json(F.struct("lang", "source", F.lit(True).alias("own")))
-    named = materialize(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", own))
-    by_language = _pooled(named, F.to_json(F.struct("lang")), "lang")
-    return _pooled(by_language, F.lit("{}")).select("lang", "source", "kind")
+    named = materialize(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")))
+    languages = materialize(
+        named.groupBy("lang").agg(F.sum("n").alias("of_lang"), F.min("n").alias("least"))
+    )
+    alone = F.col("n") >= MIN_GROUP_ROWS
+    lends, is_large = F.col("least") < MIN_GROUP_ROWS, F.col("of_lang") >= MIN_GROUP_ROWS
+    all_lend = not languages.filter(lends & ~is_large).isEmpty()
+    own, language = F.to_json(F.struct("lang", "source", F.lit(True).alias("own"))), F.to_json(F.struct("lang"))
+    fits = F.array(F.when(alone, own), F.when(lends & is_large, language), F.when(F.lit(all_lend), F.lit("{}")))
+    return named.join(languages, "lang").select(
+        "lang", "source", F.when(alone, own).when(is_large, language).otherwise("{}").alias("kind"), F.array_compact(fits).alias("fits")
+    )
 
 
 def quality_verdicts(
@@ -188,9 +191,9 @@ def quality_verdicts(
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of their words in
     repeated windows; they are rejected and take no part in the estimates. A null text counts as
-    empty. A null language or source is a value of its own. Small groups are judged together with
-    others, so every text within the plain limits has a distance that decides. An empty table gives
-    no rows.
+    empty. A null language or source is a value of its own. Small groups borrow an estimate,
+    so every text within the plain limits has a distance that decides. Rows repeating an id are
+    judged each by its own text. An empty table gives no rows.
     """
     rows = texts_of(docs, id_col, text_col, lang=_value(lang_col), source=_value(source_col))
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -198,8 +201,11 @@ def quality_verdicts(
     )
     stats = materialize(text_stats(rows).withColumn("base_failed", failed))
     kinds = _kinds(stats.filter(~failed))
-    vectors = materialize(stats.join(kinds, ["lang", "source"], "left").withColumns(transformed_statistics()))
-    distance = _with_distance(vectors, robust_estimates(vectors.filter(~failed)))
+    vectors = materialize(
+        stats.join(_sent(materialize(kinds)), ["lang", "source"], "left").withColumns(transformed_statistics())
+    )
+    taking_part = vectors.filter(~failed).select(*NAMES, F.explode("fits").alias("kind"))
+    distance = _with_distance(vectors, robust_estimates(taking_part))
     far = F.col("distance") > chi_square_quantile(CUTOFF, SIZE)
     return distance.select(
         "doc_id", *COUNTS, "base_failed", "distance", (~failed & ~F.coalesce(far, F.lit(False))).alias("kept")
