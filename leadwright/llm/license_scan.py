@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -23,28 +23,68 @@ WINDOW = 8
 STRIDE = 2
 BANDS = 20
 
-# Notices as projects print them, by SPDX identifier.
+# Conditions that both usual BSD licences begin with. Numbers of list items are left out here and
+# below, as texts may have bullets instead.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: Redistributions of source code must retain the above copyright notice, this list of"
+    " conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,"
+    " this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+    " distribution."
+)
+# Notices as projects print them, by SPDX identifier; short licences in full.
 NOTICES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
      " associated documentation files, to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+     " associated documentation files (the \"Software\"), to deal in the Software without restriction, including"
+     " without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"
+     " of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
+     " conditions: The above copyright notice and this permission notice shall be included in all copies or"
+     " substantial portions of the Software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License"
      " is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software"
-     " Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software"
      " Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software"
+     " Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1-or-later", "modify it under the terms of the GNU Lesser General Public License as published by the Free"
+     " Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "modify it under the terms of the GNU Lesser General Public License as published by the Free"
+     " Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-or-later", "it under the terms of the GNU Affero General Public License as published by the Free"
+     " Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
      " provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be"
+     " used to endorse or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-1.0", "are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License 2.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
      " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be"
+     " held liable for any damages arising from the use of this software. Permission is granted to anyone to use this"
+     " software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject"
+     " to the following restrictions: The origin of this software must not be misrepresented; you must not claim that"
+     " you wrote the original software. If you use this software in a product, an acknowledgment in the product"
+     " documentation would be appreciated but is not required. Altered source versions must be plainly marked as such,"
+     " and must not be misrepresented as being the original software. This notice may not be removed or altered from"
+     " any source distribution."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the"
+     " software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display,"
+     " distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -54,6 +94,8 @@ NOTICES: list[tuple[str, str]] = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
+# Words that tell one licence of a family from another, besides numbers.
+FAMILY_WORDS = ("affero", "lesser", "sharealike", "sa", "nc", "nd")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -120,8 +162,10 @@ def license_notices(
     """``doc_id``, ``license_id``, ``containment`` and ``first_word`` of all licences found.
 
     One row per document and licence: the largest share of a notice's shingles found together, and
-    where, counted in words from 1, the first window that led to it begins. Letter case and
-    punctuation make no difference. Null and empty texts have no notices, rows repeating an id are
+    where the shared words begin, counted from 1. The notice's numbers and the words that name a
+    member of a licence family must be among the shared words, so GPL 2 is never taken for GPL 3,
+    and of notices that begin at the same place only the one with most shared words counts. Letter
+    case and punctuation make no difference. Null and empty texts have no notices, rows repeating an id are
     one document, and an empty table gives no rows. ``notices`` should be a short list; it is sent
     to every task.
     """
@@ -161,12 +205,32 @@ def license_notices(
     retrieved = windows.join(F.broadcast(keys), ["band", "value"]).join(
         F.broadcast(known.select("notice", "license_id", "shingles")), "notice"
     )
-    common = F.size(F.array_intersect("shingles", _shingles(F.col("around"))))
+    # Where in the text the words around a window begin, and which of their shingles are shared.
+    start = F.greatest(F.col("at") - reach, F.lit(1))
+    compared = retrieved.withColumn("nearby", _shingles(F.col("around"))).withColumn(
+        "common", F.array_intersect("nearby", "shingles")
+    )
+    telling = rf"\b([0-9]+|v[0-9]+|{'|'.join(FAMILY_WORDS)})\b"
+    shared_words = F.array_join("common", " ")
+    needed = F.regexp_extract_all(F.array_join("shingles", " "), F.lit(telling), F.lit(1))
+    complete = F.size(F.array_except(needed, F.split(shared_words, " "))) == 0
+    matches = (
+        compared.filter((F.size("common") >= MIN_CONTAINMENT * F.size("shingles")) & complete)
+        .select(
+            "doc_id",
+            "license_id",
+            (F.size("common") / F.size("shingles")).alias("containment"),
+            F.size("common").alias("shared"),
+            (start + F.array_position("nearby", F.col("common")[0]) - 1).cast("int").alias("first_word"),
+        )
+        .distinct()
+    )
+    beside = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-SHINGLE_WORDS, SHINGLE_WORDS)
     return (
-        retrieved.select("doc_id", "license_id", "at", (common / F.size("shingles")).alias("containment"))
-        .filter(F.col("containment") >= MIN_CONTAINMENT)
+        matches.withColumn("most", F.max("shared").over(beside))
+        .filter("shared = most")
         .groupBy("doc_id", "license_id")
-        .agg(F.max("containment").alias("containment"), F.min("at").alias("first_word"))
+        .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )
 
 

@@ -4,12 +4,23 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from leadwright.llm.folds import held_out
-from leadwright.llm.license_scan import license_notices
-from leadwright.llm.outliers import CORE_SHARE, chi_square_quantile, chi_square_share, quality_verdicts
+from leadwright.llm.license_scan import NOTICES, license_notices
+from leadwright.llm.outliers import (
+    CORE_SHARE,
+    CORE_SPREAD,
+    CUTOFF,
+    FLOOR,
+    NAMES,
+    chi_square_quantile,
+    chi_square_share,
+    quality_verdicts,
+    robust_estimates,
+)
 from leadwright.llm.rule_classifier import document_quality, path_rules
 from leadwright.llm.text_stats import COUNTS, counts_of
 from leadwright.llm.toxicity import document_toxicity, label_model, linear_score, toxicity_scores
@@ -73,6 +84,51 @@ def test_outliers_of_small_groups_go(spark, others):
     assert {row.doc_id for row in found if row.kept} == {row[0] for row in good}
 
 
+def plain_estimate(rows):
+    """Centre and covariance of the core, from exact distances of all rows."""
+    low, centre, high = np.quantile(rows, [0.25, 0.5, 0.75], axis=0)
+    covariance, spread = np.diag(np.maximum((high - low) / 1.349, FLOOR) ** 2), np.inf
+    while True:
+        away = rows - centre
+        core = rows[np.argsort((away @ np.linalg.inv(covariance) * away).sum(1))[: int(CORE_SHARE * len(rows))]]
+        closer = np.cov(core.T, bias=True) * CORE_SPREAD + np.diag(FLOOR**2)
+        if np.linalg.slogdet(closer)[1] > spread - 1e-9:
+            return centre, covariance
+        centre, covariance, spread = core.mean(0), closer, np.linalg.slogdet(closer)[1]
+
+
+def test_estimates_equal_a_plain_computation(spark):
+    random = np.random.default_rng(7)
+    kinds, rows = [], []
+    for kind in "ab":
+        mixing = random.standard_normal((6, 6)) / 3
+        rows.append(np.vstack([random.standard_normal((3000, 6)) @ mixing, random.standard_normal((400, 6)) + 6]))
+        kinds += [kind] * 3400
+    table = pd.DataFrame(np.vstack(rows), columns=NAMES).assign(kind=kinds)
+    found = {row.kind: row for row in robust_estimates(spark.createDataFrame(table)).collect()}
+    for kind, mine in zip("ab", rows, strict=True):
+        centre, covariance = plain_estimate(mine)
+        away, found_away = mine - centre, mine - np.array(found[kind].centre)
+        expected = (away @ np.linalg.inv(covariance) * away).sum(1)
+        distances = (found_away @ np.reshape(found[kind].inverse, (6, 6)) * found_away).sum(1)
+        assert np.median(np.abs(distances / expected - 1)) < 0.05
+        limit = chi_square_quantile(CUTOFF, 6)
+        assert np.mean((distances > limit) == (expected > limit)) > 0.999 and (distances[3000:] > limit).all()
+
+
+def test_a_rare_source_leaves_large_groups_alone(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join("".join(random.choice(list("etaoin"), random.integers(2, 9))) for _ in range(80)) for _ in range(70)]
+    large = [(i, text, "en", f"site {i % 2}") for i, text in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string"
+    alone, beside = (
+        {row.doc_id: row.distance for row in quality_verdicts(spark.createDataFrame(rows, schema)).collect()}
+        for rows in (large, [*large, (100, texts[0] + " rare", "en", "site 3"), (101, texts[1], "fi", None)])
+    )
+    assert all(beside[i] == pytest.approx(distance, rel=1e-9) for i, distance in alone.items())
+    assert beside[100] is not None and beside[101] is not None
+
+
 def test_rules_are_the_paths_of_a_tree():
     tree = """DecisionTree of depth 2
   If (feature 0 <= 1.5)
@@ -145,3 +201,29 @@ def test_licence_notices(spark):
     found = {(row.doc_id - len(ODD), row.license_id) for row in license_notices(docs.union(docs)).collect()}
     assert found == {(0, "MIT"), (1, "Apache-2.0"), (2, "Apache-2.0"), (5, "CC-BY-4.0")}
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    header = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 7.": set(),
+        "Licensed under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1"},
+        header.format("Affero ", 3): {"AGPL-3.0-or-later"},
+        header.format("", 3): {"GPL-3.0-or-later"},
+        header.format("", 2): {"GPL-2.0-or-later"},
+        "modify " + header.format("Lesser ", "2.1"): {"LGPL-2.1-or-later"},
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for row in license_notices(docs).collect():
+        found[row.doc_id].add(row.license_id)
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_every_notice_is_found_where_it_stands(spark):
+    docs = [(i, f"{'lorem ipsum dolor ' * 7}{text} {'sit amet ' * 40}") for i, (_, text) in enumerate(NOTICES)]
+    found = license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    expected = {(i, name, 1.0, 22) for i, (name, _) in enumerate(NOTICES)}
+    assert {(row.doc_id, row.license_id, row.containment, row.first_word) for row in found} == expected
