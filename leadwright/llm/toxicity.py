@@ -27,8 +27,8 @@ from leadwright.llm.rows import texts_of, with_columns_of_text
 from leadwright.llm.rule_classifier import labelled_texts
 
 TRAINING_ROWS = 20_000
-MOST_STEMS = 1000
-LEAST_TEXTS, LEAST_SHARE = 4, 0.02  # of the toxic texts that a stem must occur in
+LEAST_TEXTS = 7  # toxic texts that a stem must occur in; fewer may be chance
+LEAST_LIFT = 20  # how much more common a stem must be among toxic texts
 TOXIC_FROM = 0.5
 CACHED_WORDS = 300_000
 STEM_LETTERS = (3, 4, 5, 6)
@@ -66,8 +66,11 @@ def signs_of(stems: Iterable[str]) -> set[str]:
     return {*found, *(f"{stem}+" for stem, times in found.items() if times > 1)}
 
 
-def typical_stems(sample: DataFrame, most: int = MOST_STEMS) -> list[str]:
-    """Stems that many toxic and hardly any other texts of ``sample(text, label)`` contain."""
+def typical_stems(sample: DataFrame) -> list[str]:
+    """Stems that several toxic and hardly any other texts of ``sample(text, label)`` contain.
+
+    The same count is asked for however many toxic texts there are, so a rare language adds its own.
+    """
     toxic, clean = sample.filter("label = 1"), sample.filter("label = 0")
 
     def counted(texts: DataFrame, known: set[str] | None) -> DataFrame:
@@ -86,12 +89,12 @@ def typical_stems(sample: DataFrame, most: int = MOST_STEMS) -> list[str]:
     n_toxic, n_clean = totals.get(1.0, 0), totals.get(0.0, 0)
     if not n_toxic or not n_clean:
         return []
-    common = counted(toxic, None).filter(F.col("n") >= max(LEAST_TEXTS, LEAST_SHARE * n_toxic))
-    found = {row.stem: row.n for row in common.orderBy(F.desc("n"), "stem").limit(50 * most).collect()}
+    common = counted(toxic, None).filter(F.col("n") >= LEAST_TEXTS)
+    found = {row.stem: row.n for row in common.collect()}  # as many as a bounded sample has
     others = {row.stem: row.n for row in counted(clean, set(found)).collect()}
     lift = {stem: (n / n_toxic) / ((others.get(stem, 0) + 0.5) / n_clean) for stem, n in found.items()}
-    telling = [stem for stem in found if lift[stem] >= 20 and len(stem.rstrip('+.')) > 2]
-    return sorted(telling, key=lambda stem: (-found[stem] * np.log(lift[stem]), stem))[:most]
+    telling = [stem for stem in found if lift[stem] >= LEAST_LIFT and len(stem.rstrip('+.')) > 2]
+    return sorted(telling, key=lambda stem: (-found[stem] * np.log(lift[stem]), stem))
 
 
 class WordSigns(dict):
@@ -189,7 +192,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
         return look
 
     seen = materialize(with_columns_of_text(texts_of(docs, id_col, text_col), make, "signs array<int>, votes bigint"))
-    combinations = seen.groupBy("votes").count().orderBy(F.desc("count"), "votes").limit(1 << 16).collect()
+    combinations = seen.groupBy("votes").count().orderBy("votes").collect()  # 2 ** 16 at most, by the voters
     masks = np.array([row.votes for row in combinations], np.int64)
     if not masks.any():
         return _scored(seen, F.lit(0.0))
@@ -208,7 +211,7 @@ def linear_score(seen: DataFrame, beliefs: DataFrame, signs: int) -> Column:
     """
     vector = F.udf(lambda found: SparseVector(signs, found, [1.0] * len(found)), VectorUDT())
     kinds = seen.groupBy("signs", "votes").count()
-    points = kinds.join(F.broadcast(beliefs), "votes").select(  # at most 65,536 combinations of votes
+    points = kinds.join(F.broadcast(beliefs), "votes").select(  # one row per combination of votes
         vector("signs").alias("features"),
         F.explode(F.array(
             F.struct(F.lit(1.0).alias("label"), (F.col("count") * F.col("belief")).alias("weight")),
