@@ -51,7 +51,8 @@ def ingest_usage(spark: SparkSession, source: str, table_dir: str, quarantine_di
     """
     raw = read_checked(spark, source, "credit_usage")
     valid, invalid = split_usage(raw)
-    valid.write.mode("overwrite").partitionBy("usage_date").parquet(table_dir)
+    # Rows of a date come together, large dates in several parts, so no task writes a file for every date.
+    valid.hint("rebalance", "usage_date").write.mode("overwrite").partitionBy("usage_date").parquet(table_dir)
     invalid.write.mode("overwrite").parquet(quarantine_dir)
     return spark.read.parquet(table_dir).select(*USAGE_COLUMNS, "usage_date")
 
