@@ -8,7 +8,9 @@ of 2026. Pass other parameters to the underlying functions for other runs.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,24 @@ from .operators import eligibility as elig
 from .operators import ledger as ledger_ops
 from .operators import quality, reports
 from .operators import usage as usage_ops
-from .plans import configured, crm_standing, delivery_run, forecast, lead_views, outreach, repeats, replay
+from .plans import (
+    companies,
+    configured,
+    crm_standing,
+    delivery_run,
+    forecast,
+    lead_views,
+    outreach,
+    repeats,
+    replay,
+    retention,
+)
 from .plans import leads as lead_plans
 from .plans import workspace_groups as groups
 from .schemas import TABLE_SCHEMAS
 from .session import new_run_dir
-from .sinks import ledger_writer, payload, payload_text, webhook
+from .sinks import erasure, ledger_writer, payload, payload_text, webhook
+from .sinks.ledgers import CatalogLedger
 from .sources import audit, ingest, merge
 from .sources.tables import Tables, load_tables, read_table, table_path
 from .streaming import capability_hourly, usage_ingest
@@ -42,6 +56,8 @@ SWEEP_THRESHOLDS = (0.0, 10.0, 30.0, 60.0, 100.0, 250.0, 1000.0)
 CHUNK_ROWS = 10_000
 FORECAST_AS_OF = datetime(2026, 6, 22, 9, 0, 0)
 LOAD_CUTS = (datetime(2026, 6, 1), datetime(2026, 6, 22, 9, 0, 0))
+LEDGER_WEEK = RunSchedule(first_run=datetime(2026, 6, 23, 9, 0, 0), last_run=datetime(2026, 6, 29, 9, 0, 0))
+ERASED_DOMAIN = "tallpine.example"
 THRESHOLD_SETTINGS = [None, "", "0", "60", "12.5", "abc"]
 
 
@@ -193,6 +209,15 @@ def lead_crm_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crm_standing.lead_crm_status(leads, t.crm_leads, t.crm_contacts)
 
 
+def company_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_usage(_tables(spark, tables_dir), STANDARD_RULES)
+
+
+def workspace_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return retention.workspace_retention(t.usage, t.workspaces, STANDARD_RULES)
+
+
 # ---- ledger -------------------------------------------------------------
 
 
@@ -345,6 +370,40 @@ def lead_delivery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ledger_in_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week of runs over a ledger kept as a catalog table; the table after the last run."""
+    run_dir = new_run_dir(spark, "catalog-ledger")
+    schema = os.path.basename(run_dir).replace("-", "_")
+    tables = _tables(spark, tables_dir)
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{run_dir}/catalog'")
+    ledger = CatalogLedger(f"{schema}.sent_ledger")
+    tables.sent_ledger.write.saveAsTable(ledger.table)
+    delivery_run.scheduled_delivery_runs(
+        spark,
+        tables,
+        STANDARD_RULES,
+        LEDGER_WEEK,
+        ledger,
+        webhook.FolderTransport(f"{run_dir}/webhook"),
+        f"{run_dir}/stage",
+        chunk_rows=CHUNK_ROWS,
+    )
+    return ledger.read(spark)
+
+
+def erase_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of ids and addresses in each table after everybody at one company asked to be erased."""
+    target = new_run_dir(spark, "erase-contacts")
+    tables = _tables(spark, tables_dir)
+    erasure.erase_contacts(tables, tables.accounts.where(F.col("domain") == ERASED_DOMAIN).select("account_id"), target)
+    ids = {"accounts": "account_id", "crm_leads": "lead_id", "crm_contacts": "contact_id", "sent_ledger": "account_id"}
+    left = [
+        read_table(spark, table_path(target, name), name).select(F.lit(name).alias("table_name"), F.col(key).alias("id"), "email")
+        for name, key in ids.items()
+    ]
+    return reduce(DataFrame.unionAll, left)
+
+
 def configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run summaries for several threshold settings, over tables named in the catalog."""
     names = {}

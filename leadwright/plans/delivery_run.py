@@ -23,14 +23,18 @@ batch with keys and a ledger entry of its own.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import LeadRules
-from ..sinks.ledger_writer import append_ledger, safe_run_id
+from ..config import LeadRules, RunSchedule
+from ..functions.columns import ntz
+from ..sinks.ledger_writer import safe_run_id
+from ..sinks.ledgers import CatalogLedger, FolderLedger
 from ..sinks.payload import lead_payload
 from ..sinks.webhook import deliver
-from ..sources.tables import Tables, read_table
+from ..sources.tables import Tables
 from .leads import qualified_leads, suppress_sent
 
 SUMMARY_SCHEMA = "sent bigint, skipped bigint, total bigint"
@@ -50,7 +54,7 @@ def lead_delivery_run(
     spark: SparkSession,
     tables: Tables,
     rules: LeadRules,
-    ledger_dir: str,
+    ledger: str | FolderLedger | CatalogLedger,
     transport,
     work_dir: str,
     chunk_rows: int = 10_000,
@@ -60,10 +64,11 @@ def lead_delivery_run(
 ) -> DataFrame:
     """Run the lead job once at ``rules.as_of``; returns the one-row summary.
 
-    ``tables.sent_ledger`` is ignored in favour of the ledger at
-    ``ledger_dir``, which this run appends to. ``work_dir`` is a shared folder
+    ``tables.sent_ledger`` is ignored in favour of ``ledger``, a folder or a
+    ledger object, which this run appends to. ``work_dir`` is a shared folder
     for the staged batch.
     """
+    ledger = FolderLedger(ledger) if isinstance(ledger, str) else ledger
     if transport is None:
         raise ValueError("no delivery target is set")
     run_id = safe_run_id(run_id or rules.as_of.strftime("%Y%m%dT%H%M%S"))
@@ -76,9 +81,8 @@ def lead_delivery_run(
     if total == 0:
         return _summary(spark, 0, 0, 0)
 
-    ledger = read_table(spark, ledger_dir, "sent_ledger")
     new_path = f"{stage_dir}/new_leads"
-    suppress_sent(leads, ledger).write.mode("overwrite").parquet(new_path)
+    suppress_sent(leads, ledger.read(spark)).write.mode("overwrite").parquet(new_path)
     new = spark.read.parquet(new_path)
     sent = new.count()
     if sent == 0:
@@ -87,6 +91,26 @@ def lead_delivery_run(
     payloads = lead_payload(new, chunk_rows)
     batch = batch_id(run_id, new)
     deliver(payloads, transport, batch, attempts, retry_delay_s)
-    if not append_ledger(spark, new, ledger_dir, batch, rules.as_of):
+    if not ledger.append(spark, new, batch, rules.as_of):
         raise RuntimeError(f"batch {batch} was delivered, but another run had recorded it meanwhile")
     return _summary(spark, sent, total - sent, total)
+
+
+def scheduled_delivery_runs(
+    spark: SparkSession,
+    tables: Tables,
+    rules: LeadRules,
+    schedule: RunSchedule,
+    ledger: str | FolderLedger | CatalogLedger,
+    transport,
+    work_dir: str,
+    **options,
+) -> None:
+    """The runs of ``schedule``, one after another, each seeing only usage loaded before it.
+
+    Every run drops the accounts that the ledger holds when it starts, so doing a
+    finished run again sends and records nothing. ``options`` go to each run.
+    """
+    for run_at in schedule.run_times:
+        seen = replace(tables, usage=tables.usage.where(F.col("loaded_at") < ntz(run_at)))
+        lead_delivery_run(spark, seen, rules.at(run_at), ledger, transport, work_dir, **options)

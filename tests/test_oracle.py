@@ -10,6 +10,7 @@ from compare import compare, duck
 from leadwright import jobs
 from leadwright.functions.sqltext import render
 from leadwright.operators import usage_sql as U
+from leadwright.plans import audience_sql as A
 from leadwright.plans import outreach_sql as O
 from leadwright.streaming import stream_sql as S
 
@@ -61,6 +62,9 @@ CASES = {
     "lead_exclusion_reasons": (jobs.lead_exclusion_reasons, lambda: render(U.LEAD_EXCLUSION_REASONS_SQL, R)),
     "merge_usage": (jobs.merge_usage, lambda: render(O.MERGED_USAGE_SQL, R)),
     "outreach_outcomes": (jobs.outreach_outcomes, lambda: render(O.OUTREACH_OUTCOMES_SQL, R)),
+    "company_usage": (jobs.company_usage, lambda: render(A.COMPANY_USAGE_SQL, R)),
+    "workspace_retention": (jobs.workspace_retention, lambda: render(A.WORKSPACE_RETENTION_SQL, R)),
+    "erase_contacts": (jobs.erase_contacts, lambda: A.contacts_left_sql(jobs.ERASED_DOMAIN)),
     "source_audit": (jobs.source_audit, lambda: render(S.SOURCE_AUDIT_SQL, R)),
     "ingest_usage": (jobs.ingest_usage, lambda: render(S.LANDED_USAGE_SQL, R)),
     "ingest_dimensions": (jobs.ingest_dimensions, lambda: render(S.INGEST_DIMENSIONS_SQL, R)),
