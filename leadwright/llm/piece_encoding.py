@@ -3,7 +3,8 @@
 Before it looks for pieces, SentencePiece normalises a text: at each place it replaces the longest
 prefix found in the model's compiled character map, and spaces become a visible mark. Here the
 normalisation is done step by step, so that every normalised byte remembers the source bytes it
-came from. As no piece reaches from a word into the next space or across a line end, a text's
+came from. The library then only cuts the normalised text into pieces, with a copy of the model
+that normalises nothing, and every piece is traced back to its source bytes. As no piece reaches from a word into the next space or across a line end, a text's
 pieces are those of its words, and each distinct word is segmented once.
 """
 
@@ -70,6 +71,14 @@ def _characters(text: bytes):
         place += size
 
 
+def _without_normalising(proto: sentencepiece_model_pb2.ModelProto) -> bytes:
+    plain = sentencepiece_model_pb2.ModelProto.FromString(proto.SerializeToString())
+    rules = plain.normalizer_spec
+    rules.name, rules.precompiled_charsmap = "identity", b""
+    rules.add_dummy_prefix = rules.remove_extra_whitespaces = rules.escape_whitespaces = False
+    return plain.SerializeToString()
+
+
 class PieceEncoder:
     """Encodes texts with one model; ids are little-endian unsigned 32-bit integers."""
 
@@ -80,6 +89,7 @@ class PieceEncoder:
         self.characters = CharacterMap(self.rules.precompiled_charsmap)
         self.sizes = [1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in proto.pieces]
         self.unknown = self.processor.unk_id()
+        self.cutter = SentencePieceProcessor(model_proto=_without_normalising(proto))
         joins_words = any("▁" in piece.piece.lstrip("▁") for piece in proto.pieces)
         self.by_word = (
             not joins_words
@@ -123,11 +133,11 @@ class PieceEncoder:
 
     def _segmented(self, text: bytes) -> tuple[bytes, bytes]:
         """Ids, and for each the source offset at which its piece ends."""
-        string = text.decode("utf-8", "replace")
-        ids = self.processor.encode(string)
-        _, source = self.normalised(string.encode())
+        normalised, source = self.normalised(text.decode("utf-8", "replace").encode())
+        string = normalised.decode()
+        ids = self.cutter.encode(string)
         if self.unknown in ids:
-            pieces = zip(ids, self.processor.encode(string, out_type=str), strict=True)
+            pieces = zip(ids, self.cutter.encode(string, out_type=str), strict=True)
             sizes = [self.sizes[i] if i != self.unknown else len(piece.encode()) for i, piece in pieces]
         else:
             sizes = [self.sizes[i] for i in ids]
@@ -196,11 +206,12 @@ def encode_documents(
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of the ids of all documents and of the texts decoded from them."""
+    """Digests of the ids of all documents, of the texts decoded from them and of the pieces' source spans."""
     encoded = encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2("ends", 256).alias("piece_ends_sha256"),
     )
