@@ -89,6 +89,36 @@ def test_a_merge_next_to_another_one_is_refused(spark, scratch, monkeypatch):
     assert set(table_rows(spark, table)) == {"c2"}
 
 
+def test_whole_rows_are_not_kept_between_the_steps_of_a_merge(spark, scratch, monkeypatch):
+    from leadwright.sources import merge
+
+    kept, materialize = [], merge.materialize
+    monkeypatch.setattr(merge, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    merge_usage(spark, usage_frame(spark, [action(f"c{n}", 1 + n % 2, 3) for n in range(500)]), f"{scratch}/usage")
+    assert [rows.count() for rows in kept] == [2]  # a count for each date
+    assert len(table_rows(spark, f"{scratch}/usage")) == 500
+
+
+def test_merges_equal_plain_replacing(spark, scratch, monkeypatch):
+    monkeypatch.setattr("leadwright.sources.merge.ROWS_PER_FILE", 7, raising=False)
+    random.seed(8)
+    rows = {}
+    for n in range(300):  # many actions move between dates, some to none
+        key = (f"c{random.randrange(60)}", random.randrange(1, 29))
+        row = action(key[0], random.randrange(1, 6), key[1], n)
+        rows[key] = row if n % 9 else (*row[:5], None, row[6])
+    loads = [list(rows.values())[start::3] for start in range(3)]
+    for load in [*loads, loads[0]]:
+        merge_usage(spark, usage_frame(spark, load + load[:5]), f"{scratch}/usage")
+    expected = {}
+    for (cid, _), row in sorted(rows.items()):
+        times = [loaded for other, loaded in rows if other == cid]
+        expected[cid] = (row[5] and row[5].date(), row[4], datetime(2026, 6, min(times)), len(times))
+    found = merged_usage(spark, f"{scratch}/usage").collect()
+    assert len(found) == len(expected)
+    assert {r.consumption_id: (r.usage_date, r.micro_credits, r.first_loaded_at, r.deliveries) for r in found} == expected
+
+
 # ---- groups ----------------------------------------------------------------------
 
 
