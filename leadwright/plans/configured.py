@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import LeadRules, parse_threshold
 from ..sources.tables import catalog_tables
-from .leads import run_summary
+from .leads import run_summaries
 
 SCHEMA = (
     "setting_no int, setting string, accepted boolean, threshold double, sent bigint, skipped bigint, total bigint"
@@ -20,16 +20,20 @@ def configured_runs(
 
     ``names`` maps each input to its catalog table; an unknown table fails the
     job. An unset or empty setting means the default threshold, and one that is
-    not a number is reported as not accepted.
+    not a number is reported as not accepted. All settings are answered by one
+    pass over the tables.
     """
     tables = catalog_tables(spark, names)
-    rows = []
+    thresholds = {}
     for number, setting in enumerate(settings, 1):
         try:
-            threshold = parse_threshold(setting)
+            thresholds[number] = parse_threshold(setting)
         except ValueError:
-            rows.append((number, setting, False, None, None, None, None))
             continue
-        counts = run_summary(tables, rules.with_threshold(threshold)).first()
-        rows.append((number, setting, True, threshold, *counts))
+    wanted = sorted(set(thresholds.values()))
+    counts = {threshold: run for threshold, *run in run_summaries(tables, rules, wanted).collect()} if wanted else {}
+    rows = []
+    for number, setting in enumerate(settings, 1):
+        threshold = thresholds.get(number)
+        rows.append((number, setting, threshold is not None, threshold, *counts.get(threshold, [None] * 3)))
     return spark.createDataFrame(rows, SCHEMA)

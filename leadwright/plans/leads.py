@@ -132,29 +132,36 @@ def net_new_leads(tables: Tables, rules: LeadRules, amount=credits) -> DataFrame
     return suppress_sent(qualified_leads(tables, rules, amount), tables.sent_ledger)
 
 
-def run_summary_from(leads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row (sent, skipped, total) counting lead rows, never accounts.
+def run_summaries(tables: Tables, rules: LeadRules, thresholds: list[float]) -> DataFrame:
+    """``run_summary`` at each threshold, as rows (threshold, sent, skipped, total).
 
-    A left join to the distinct ledger keys marks each row; the global
-    aggregate yields one row with zeros even when there are no leads.
+    The leads are found once, at the lowest threshold; a higher one only leaves
+    out those of smaller workspaces. A left join to the distinct ledger keys
+    marks each lead row; the global aggregate yields zeros even when there are
+    no leads. Nothing is materialised: the two branches of the totals join each
+    read only the usage columns they need.
     """
+    lowest = rules.with_threshold(min(thresholds))
+    totals = user_micro_usage(trailing_window(tables.usage, lowest), capabilities=())
+    users = with_positive_usage(attach_workspace_totals(totals, lowest))
+    leads = eligible_users(users, tables.workspaces, tables.accounts, lowest).select("account_id", "workspace_micro")
     marked = leads.join(
-        sent_keys(ledger).withColumn("_sent_before", F.lit(True)), "account_id", "left"
-    )
-    return marked.agg(
-        F.count_if(F.col("_sent_before").isNull()).alias("sent"),
-        F.count_if(F.col("_sent_before").isNotNull()).alias("skipped"),
-        F.count(F.lit(1)).alias("total"),
+        sent_keys(tables.sent_ledger).withColumn("_sent_before", F.lit(True)), "account_id", "left"
     )
+    runs = []
+    for threshold in thresholds:
+        above = F.col("workspace_micro") > F.lit(rules.with_threshold(threshold).threshold_micros)
+        runs.append(
+            F.struct(
+                F.lit(threshold).alias("threshold"),
+                F.count_if(above & F.col("_sent_before").isNull()).alias("sent"),
+                F.count_if(above & F.col("_sent_before").isNotNull()).alias("skipped"),
+                F.count_if(above).alias("total"),
+            )
+        )
+    return marked.agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
 
 
 def run_summary(tables: Tables, rules: LeadRules) -> DataFrame:
-    """Counts a run would report, without delivering or writing anything.
-
-    Nothing is materialised either: the two branches of the totals join each
-    read only the usage columns they need.
-    """
-    totals = user_micro_usage(trailing_window(tables.usage, rules), capabilities=())
-    users = with_positive_usage(attach_workspace_totals(totals, rules))
-    leads = eligible_users(users, tables.workspaces, tables.accounts, rules)
-    return run_summary_from(leads.select("account_id"), tables.sent_ledger)
+    """Counts a run would report, without delivering or writing anything: lead rows, never accounts."""
+    return run_summaries(tables, rules, [rules.threshold]).select("sent", "skipped", "total")

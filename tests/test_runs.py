@@ -240,3 +240,21 @@ def test_threshold_settings(spark):
             LeadRules(AS_OF, junk)
     with pytest.raises(Exception, match="no_such_table"):
         configured_runs(spark, names | {"accounts": "no_such_table"}, ["1"], RULES)
+
+
+def test_further_thresholds_need_no_further_pass(spark):
+    tables = tables_of(spark, [usage_row("w1", "a1", "edit", MUCH), usage_row("w2", "a2", "edit", 20_000_000)], [])
+    names = {name: f"passes_{name}" for name in schemas.TABLE_SCHEMAS}
+    for name, table in zip(schemas.TABLE_SCHEMAS, (tables.usage, tables.workspaces, tables.accounts, tables.crm_leads, tables.crm_contacts, tables.sent_ledger), strict=True):
+        table.createOrReplaceTempView(names[name])
+
+    def jobs(label, settings):
+        spark.sparkContext.setJobGroup(label, label)
+        rows = configured_runs(spark, names, settings, RULES).orderBy("setting_no").collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return [row.total for row in rows], len(spark.sparkContext.statusTracker().getJobIdsForGroup(label))
+
+    one, jobs_of_one = jobs("one setting", ["1"])
+    four, jobs_of_four = jobs("four settings", ["1", "20", "19.5", "1e9"])
+    assert (one, four) == ([2], [2, 1, 2, 0])
+    assert 0 < jobs_of_four < 2 * jobs_of_one
